@@ -216,3 +216,48 @@ def regional_hourly_temperature(readings: DataFrame, stored: DataFrame) -> DataF
             "readings",
         )
     )
+
+
+# Reference SQL (DuckDB dialect) stating what the name-level views return.
+WEATHER_REQUESTS_SQL = """
+SELECT city, lat AS latitude, lng AS longitude,
+       'temperature_2m,apparent_temperature,relative_humidity_2m,is_day,precipitation,rain,showers,snowfall,weathercode,cloud_cover,pressure_msl,surface_pressure,wind_speed_10m,wind_direction_10m,wind_gusts_10m' AS current,
+       'auto' AS timezone
+FROM stored_cities
+"""
+
+AMBIGUOUS_CITY_NAMES_SQL = """
+SELECT city, count(DISTINCT country) AS n_countries, list_sort(list(DISTINCT country)) AS countries
+FROM stored_cities GROUP BY city HAVING count(DISTINCT country) >= 2
+"""
+
+UNKNOWN_CITIES_SQL = """
+SELECT city, count(*) AS readings, min(event_time) AS first_event, max(event_time) AS last_event
+FROM weather_readings r
+WHERE NOT EXISTS (SELECT 1 FROM stored_cities s WHERE s.city = r.city)
+GROUP BY city
+"""
+
+COORDINATE_DRIFT_SQL = """
+WITH p AS (SELECT city, latitude, longitude, count(*) AS readings FROM weather_readings
+           WHERE city IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY 1, 2, 3),
+d AS (SELECT p.*, s.country,
+             2 * 6371.0 * asin(least(1.0, sqrt(
+               pow(sin((radians(CAST(s.lat AS DOUBLE)) - radians(p.latitude)) / 2), 2)
+               + cos(radians(p.latitude)) * cos(radians(CAST(s.lat AS DOUBLE)))
+                 * pow(sin((radians(CAST(s.lng AS DOUBLE)) - radians(p.longitude)) / 2), 2)))) AS distance_km
+      FROM p JOIN stored_cities s ON s.city = p.city AND s.lat IS NOT NULL AND s.lng IS NOT NULL)
+SELECT city, latitude, longitude, arg_min(country, (distance_km, country)) AS country,
+       min(distance_km) AS distance_km, any_value(readings) AS readings
+FROM d GROUP BY 1, 2, 3
+"""
+
+REGIONAL_HOURLY_TEMPERATURE_SQL = """
+WITH u AS (SELECT city, any_value(country) AS country, any_value(admin_name) AS admin_name
+           FROM stored_cities GROUP BY city HAVING count(*) = 1)
+SELECT u.country, u.admin_name, date_trunc('hour', r.event_time) AS hour,
+       avg(r.temperature_2m) AS mean_temp, count(*) AS readings
+FROM weather_readings r JOIN u ON u.city = r.city
+WHERE r.temperature_unit = '°C' AND r.event_time IS NOT NULL
+GROUP BY 1, 2, 3
+"""

@@ -241,3 +241,28 @@ def run_health(writes: DataFrame, manifest: DataFrame) -> DataFrame:
         F.coalesce("missing_objects", F.lit(0)).cast("bigint").alias("missing_objects"),
         (F.coalesce("manifest_rows", F.lit(0)) > 0).alias("finished"),
     )
+
+
+# Reference SQL (DuckDB dialect) stating what the manifest and landing views return.
+LANDING_LATEST_SQL = """
+SELECT object_key, payload, run_id, write_seq, written_at,
+       count(*) OVER (PARTITION BY object_key) AS writes
+FROM landing_writes
+QUALIFY row_number() OVER (PARTITION BY object_key ORDER BY write_seq DESC) = 1
+"""
+
+LANDING_KEY_COLLISIONS_SQL = """
+SELECT run_id, object_key, count(*) AS listed FROM run_manifest GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+RUN_HEALTH_SQL = """
+WITH w AS (SELECT run_id, count(*) AS writes, count(DISTINCT object_key) AS distinct_keys
+           FROM landing_writes WHERE run_id IS NOT NULL GROUP BY 1),
+m AS (SELECT run_id, count(*) AS manifest_rows,
+             count(*) FILTER (WHERE object_key NOT IN (SELECT object_key FROM landing_writes)) AS missing_objects
+      FROM run_manifest GROUP BY 1)
+SELECT coalesce(w.run_id, m.run_id) AS run_id, coalesce(writes, 0) AS writes,
+       coalesce(distinct_keys, 0) AS distinct_keys, coalesce(manifest_rows, 0) AS manifest_rows,
+       coalesce(missing_objects, 0) AS missing_objects, coalesce(manifest_rows, 0) > 0 AS finished
+FROM w FULL OUTER JOIN m ON w.run_id = m.run_id
+"""

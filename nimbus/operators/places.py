@@ -208,3 +208,56 @@ def trailing_day_temperature(readings: DataFrame) -> DataFrame:
         F.when(F.col("samples") > 0, F.col("_sum") / F.col("samples")).alias("mean_24h"),
         F.col("samples").cast("bigint").alias("samples"),
     )
+
+
+# Reference SQL (DuckDB dialect) stating what each view returns, with plain
+# windows over whole places.
+_INSTANT_SQL = "event_time - to_seconds(utc_offset_seconds)"
+
+COVERAGE_GAPS_SQL = f"""
+WITH i AS (SELECT DISTINCT city, latitude, longitude, {_INSTANT_SQL} AS instant
+           FROM weather_readings WHERE city IS NOT NULL AND latitude IS NOT NULL
+             AND longitude IS NOT NULL AND {_INSTANT_SQL} IS NOT NULL),
+p AS (SELECT *, lag(instant) OVER (PARTITION BY city, latitude, longitude ORDER BY instant) AS prev FROM i)
+SELECT city, latitude, longitude, prev AS gap_start, instant AS gap_end,
+       CAST(floor(epoch_us(instant - prev) / 900000000) - 1 AS BIGINT) AS missing_slots
+FROM p WHERE prev IS NOT NULL AND instant - prev > INTERVAL 15 MINUTE
+"""
+
+RAIN_EPISODES_SQL = f"""
+WITH s AS (SELECT city, latitude, longitude, {_INSTANT_SQL} AS instant, max(precipitation) AS amount
+           FROM weather_readings WHERE city IS NOT NULL AND latitude IS NOT NULL
+             AND longitude IS NOT NULL AND {_INSTANT_SQL} IS NOT NULL GROUP BY 1, 2, 3, 4),
+w AS (SELECT *, coalesce(amount > 0, false) AS wet FROM s),
+p AS (SELECT *, lag(instant) OVER o AS prev_instant, lag(wet) OVER o AS prev_wet FROM w
+      WINDOW o AS (PARTITION BY city, latitude, longitude ORDER BY instant)),
+st AS (SELECT *, wet AND NOT (coalesce(prev_wet, false) AND instant - prev_instant = INTERVAL 15 MINUTE) AS start FROM p),
+n AS (SELECT *, sum(CAST(start AS INTEGER)) OVER (PARTITION BY city, latitude, longitude ORDER BY instant) AS ep FROM st)
+SELECT city, latitude, longitude, min(instant) AS start_utc, max(instant) AS end_utc,
+       count(*) AS slots, sum(amount) AS total_precipitation
+FROM n WHERE wet GROUP BY city, latitude, longitude, ep
+"""
+
+CONDITION_TRANSITIONS_SQL = f"""
+WITH r AS (SELECT city, latitude, longitude, id, {_INSTANT_SQL} AS instant,
+                  CASE WHEN weathercode = 0 THEN 'Clear Sky'
+                       WHEN weathercode BETWEEN 1 AND 3 THEN 'Partly Cloudy'
+                       WHEN weathercode IN (45, 48) THEN 'Foggy'
+                       WHEN weathercode BETWEEN 51 AND 67 THEN 'Rainy'
+                       WHEN weathercode BETWEEN 71 AND 77 THEN 'Snowy'
+                       WHEN weathercode BETWEEN 80 AND 99 THEN 'Stormy'
+                       ELSE 'Other' END AS label
+           FROM weather_readings WHERE {_INSTANT_SQL} IS NOT NULL),
+p AS (SELECT label, lag(label) OVER (PARTITION BY city, latitude, longitude ORDER BY instant, id) AS prev FROM r)
+SELECT prev AS from_label, label AS to_label, count(*) AS transitions
+FROM p WHERE prev IS NOT NULL GROUP BY 1, 2
+"""
+
+TRAILING_DAY_TEMPERATURE_SQL = f"""
+WITH r AS (SELECT id, city, latitude, longitude, {_INSTANT_SQL} AS instant,
+                  CASE WHEN temperature_unit = '°C' THEN temperature_2m END AS t
+           FROM weather_readings WHERE {_INSTANT_SQL} IS NOT NULL)
+SELECT id, avg(t) OVER w AS mean_24h, count(t) OVER w AS samples FROM r
+WINDOW w AS (PARTITION BY city, latitude, longitude ORDER BY instant
+             RANGE BETWEEN INTERVAL '86399999999 microseconds' PRECEDING AND CURRENT ROW)
+"""

@@ -65,3 +65,33 @@ def temperature_anomalies(readings: DataFrame, sigmas: float = 3.0) -> DataFrame
         .filter(F.abs(F.col("temperature_2m") - F.col("_mean")) > F.lit(sigmas) * F.col("_sd"))
         .select("id", *PLACE, "event_time", "temperature_2m", z.alias("z"))
     )
+
+
+# Reference SQL (DuckDB dialect) stating what each view returns.
+_OTHER_23 = ", ".join(c for c in READING_COLUMNS if c not in PLACE_TIME)
+
+READING_DUPLICATES_SQL = f"""
+WITH k AS (SELECT * FROM weather_readings WHERE city IS NOT NULL AND latitude IS NOT NULL
+           AND longitude IS NOT NULL AND event_time IS NOT NULL)
+SELECT city, latitude, longitude, event_time, count(*) AS copies,
+       count(DISTINCT ({_OTHER_23})) AS versions,
+       count(DISTINCT ({_OTHER_23})) > 1 AS conflicting
+FROM k GROUP BY 1, 2, 3, 4 HAVING count(*) > 1
+"""
+
+DEDUP_READINGS_SQL = f"""
+SELECT min(id) AS id, {", ".join(READING_COLUMNS)}, count(*) AS copies
+FROM weather_readings GROUP BY ALL
+"""
+
+TEMPERATURE_ANOMALIES_SQL = """
+WITH u AS (SELECT id, city, latitude, longitude, event_time, temperature_2m FROM weather_readings
+           WHERE temperature_unit = '°C' AND temperature_2m IS NOT NULL AND city IS NOT NULL
+             AND latitude IS NOT NULL AND longitude IS NOT NULL),
+s AS (SELECT city, latitude, longitude, avg(temperature_2m) AS m, stddev_pop(temperature_2m) AS sd
+      FROM u GROUP BY 1, 2, 3)
+SELECT u.id, u.city, u.latitude, u.longitude, u.event_time, u.temperature_2m,
+       (u.temperature_2m - s.m) / s.sd AS z
+FROM u JOIN s USING (city, latitude, longitude)
+WHERE s.sd > 0 AND abs(u.temperature_2m - s.m) > 3 * s.sd
+"""

@@ -219,3 +219,116 @@ def windiest_cities(readings: DataFrame, top: int = 10) -> DataFrame:
 
     rank = F.row_number().over(Window.orderBy(*order)).cast("int")
     return leaders.select(rank.alias("rank"), "city", "latitude", "longitude", "max_gust")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what each report returns; the test suite compares the operators with it.
+LABEL_CASE_SQL = """CASE
+    WHEN weathercode = 0 THEN 'Clear Sky'
+    WHEN weathercode BETWEEN 1 AND 3 THEN 'Partly Cloudy'
+    WHEN weathercode IN (45, 48) THEN 'Foggy'
+    WHEN weathercode BETWEEN 51 AND 67 THEN 'Rainy'
+    WHEN weathercode BETWEEN 71 AND 77 THEN 'Snowy'
+    WHEN weathercode BETWEEN 80 AND 99 THEN 'Stormy'
+    ELSE 'Other' END"""
+
+DAILY_VOLUME_SQL = """
+SELECT date_trunc('day', event_time) AS date, count(*) AS total_records
+FROM weather_readings GROUP BY 1 ORDER BY 1 DESC NULLS FIRST
+"""
+
+HOURLY_TREND_SQL = """
+SELECT date_trunc('hour', event_time) AS time, avg(temperature_2m) AS temp,
+       sum(precipitation) AS rain_intensity
+FROM weather_readings GROUP BY 1 ORDER BY 1 DESC NULLS FIRST
+"""
+
+RECENT_TEMPERATURE_SQL = """
+SELECT avg(temperature_2m) AS avg_temp FROM weather_readings
+WHERE event_time > (now() AT TIME ZONE 'UTC') - INTERVAL 1 HOUR
+"""
+
+CONDITION_MIX_SQL = f"""
+SELECT {LABEL_CASE_SQL} AS condition_label, count(*) AS city_count
+FROM weather_readings
+WHERE event_time >= (now() AT TIME ZONE 'UTC') - INTERVAL 24 HOUR
+GROUP BY 1 ORDER BY 2 DESC
+"""
+
+CONDITION_LABELS_SQL = f"""
+SELECT id, weathercode, {LABEL_CASE_SQL} AS condition_label FROM weather_readings
+"""
+
+TEMPERATURE_BANDS_SQL = """
+SELECT id, temperature_2m, CASE
+    WHEN temperature_2m >= -10 AND temperature_2m < 15 THEN 'Cold'
+    WHEN temperature_2m >= 15 AND temperature_2m < 30 THEN 'Moderate'
+    WHEN temperature_2m >= 30 AND temperature_2m <= 50 THEN 'Hot' END AS band
+FROM weather_readings
+"""
+
+READINGS_UTC_SQL = """
+SELECT id, event_time, utc_offset_seconds,
+       event_time - to_seconds(utc_offset_seconds) AS event_time_utc
+FROM weather_readings
+"""
+
+UNIT_MISMATCH_SQL = """
+SELECT temperature_unit, wind_speed_unit, count(*) AS readings,
+       coalesce(temperature_unit = '°C' AND wind_speed_unit = 'km/h', false) AS expected
+FROM weather_readings GROUP BY 1, 2
+"""
+
+COLUMN_NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_rows, "
+    f"count(*) AS total_rows FROM weather_readings"
+    for c in READING_COLUMNS
+)
+
+CONDITION_MIX_BY_CITY_SQL = f"""
+SELECT city, {LABEL_CASE_SQL} AS condition_label, count(*) AS readings
+FROM weather_readings GROUP BY 1, 2
+"""
+
+CONDITION_MIX_DAILY_SQL = f"""
+SELECT CAST(event_time AS DATE) AS day, {LABEL_CASE_SQL} AS condition_label, count(*) AS readings
+FROM weather_readings WHERE event_time IS NOT NULL GROUP BY 1, 2
+"""
+
+CITY_DAILY_SUMMARY_SQL = """
+SELECT city, latitude, longitude, CAST(event_time AS DATE) AS day, count(*) AS readings,
+       min(temperature_2m) FILTER (WHERE temperature_unit = '°C') AS min_temp,
+       max(temperature_2m) FILTER (WHERE temperature_unit = '°C') AS max_temp,
+       avg(temperature_2m) FILTER (WHERE temperature_unit = '°C') AS mean_temp,
+       sum(precipitation) AS total_precipitation
+FROM weather_readings WHERE event_time IS NOT NULL GROUP BY 1, 2, 3, 4
+"""
+
+HOURLY_TREND_BY_CITY_SQL = """
+SELECT city, latitude, longitude, date_trunc('hour', event_time) AS hour,
+       avg(temperature_2m) FILTER (WHERE temperature_unit = '°C') AS temp,
+       sum(precipitation) AS precipitation, count(*) AS readings
+FROM weather_readings WHERE event_time IS NOT NULL GROUP BY 1, 2, 3, 4
+"""
+
+DAILY_EXTREMES_SQL = """
+WITH r AS (
+  SELECT CAST(event_time AS DATE) AS day, city, temperature_2m AS t FROM weather_readings
+  WHERE temperature_unit = '°C' AND temperature_2m IS NOT NULL
+    AND event_time IS NOT NULL AND city IS NOT NULL)
+SELECT day,
+       arg_min(city, (-t, city)) AS hottest_city, max(t) AS max_temp,
+       arg_min(city, (t, city)) AS coldest_city, min(t) AS min_temp
+FROM r GROUP BY day
+"""
+
+WINDIEST_CITIES_SQL = """
+WITH p AS (
+  SELECT city, latitude, longitude, max(wind_gusts_10m) AS max_gust FROM weather_readings
+  WHERE wind_speed_unit = 'km/h' AND wind_gusts_10m IS NOT NULL AND city IS NOT NULL
+    AND latitude IS NOT NULL AND longitude IS NOT NULL
+  GROUP BY 1, 2, 3)
+SELECT CAST(row_number() OVER (ORDER BY max_gust DESC, city, latitude, longitude) AS INTEGER) AS rank,
+       city, latitude, longitude, max_gust
+FROM p ORDER BY rank LIMIT 10
+"""

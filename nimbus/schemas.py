@@ -145,3 +145,25 @@ MANIFEST_SCHEMA = T.StructType(
 # A place is a reporting location: the same name at other coordinates is
 # another place.
 PLACE = ["city", "latitude", "longitude"]
+
+
+_SIMPLE_TYPES = {
+    "string": T.StringType(),
+    "double": T.DoubleType(),
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "boolean": T.BooleanType(),
+    "date": T.DateType(),
+    "timestamp": T.TimestampType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+    "binary": T.BinaryType(),
+}
+
+
+def struct(spec: str) -> T.StructType:
+    """A flat schema from ``"name type, name type"`` (no session needed)."""
+    fields = []
+    for part in spec.split(","):
+        name, kind = part.split()
+        fields.append(T.StructField(name, _SIMPLE_TYPES[kind]))
+    return T.StructType(fields)

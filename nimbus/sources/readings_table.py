@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from nimbus.functions.timefuncs import local_date
 from nimbus.operators.places import latest_per_place
-from nimbus.schemas import PLACE, STORED_READINGS_SCHEMA
+from nimbus.schemas import PLACE, STORED_READINGS_SCHEMA, struct
 from nimbus.sources.versioned import latest_version, read_latest, write_version
 
 BY_DAY_SCHEMA = T.StructType(list(STORED_READINGS_SCHEMA.fields) + [T.StructField("event_date", T.DateType())])
@@ -35,7 +35,7 @@ def read_readings_by_day(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(BY_DAY_SCHEMA).parquet(path)
 
 
-CURRENT_SCHEMA = T.StructType.fromDDL(
+CURRENT_SCHEMA = struct(
     "city string, latitude double, longitude double, id bigint, event_time timestamp_ntz, "
     "temperature_2m double, weathercode int, condition_label string, instant timestamp_ntz"
 )

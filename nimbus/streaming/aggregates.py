@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from nimbus.functions.conditions import condition_label
 from nimbus.functions.timefuncs import day_start, hour_start, utc_instant
 from nimbus.operators.messages import decode_messages
-from nimbus.schemas import PLACE
+from nimbus.schemas import PLACE, struct
 from nimbus.sources.versioned import read_latest, write_version
 
 
@@ -45,9 +45,9 @@ def condition_counts_stream(topic_stream: DataFrame) -> DataFrame:
 
 
 REPORTS = {
-    "daily_volume": (daily_volume_stream, T.StructType.fromDDL("date timestamp_ntz, total_records bigint")),
-    "hourly_trend": (hourly_trend_stream, T.StructType.fromDDL("time timestamp_ntz, temp double, rain_intensity double")),
-    "condition_counts": (condition_counts_stream, T.StructType.fromDDL("condition_label string, readings bigint")),
+    "daily_volume": (daily_volume_stream, struct("date timestamp_ntz, total_records bigint")),
+    "hourly_trend": (hourly_trend_stream, struct("time timestamp_ntz, temp double, rain_intensity double")),
+    "condition_counts": (condition_counts_stream, struct("condition_label string, readings bigint")),
 }
 
 
@@ -82,7 +82,7 @@ def read_report(spark: SparkSession, report: str, table_path: str) -> DataFrame:
     return read_latest(spark, table_path, REPORTS[report][1])
 
 
-CURRENT_SCHEMA = T.StructType.fromDDL(
+CURRENT_SCHEMA = struct(
     "city string, latitude double, longitude double, partition int, offset bigint, "
     "event_time timestamp_ntz, temperature_2m double, weathercode int, condition_label string, "
     "instant timestamp_ntz"
