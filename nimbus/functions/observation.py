@@ -101,14 +101,22 @@ def decode_documents(df: DataFrame, text: Column, keep: list[str]) -> DataFrame:
         *keep,
         F.inline(F.array(F.struct(text.alias("_text"), F.try_parse_json(text).alias("_v")))),
     )
+    # Each mapped field is looked up once; the generator keeps the optimizer
+    # from inlining the lookups into every check that reads them.
     nodes = parsed.select(
         *keep,
         "_text",
-        F.col("_v").isNull().alias("_not_json"),
-        *[
-            F.try_variant_get("_v", path, "variant").alias(_node_name(i))
-            for i, (_, path, _) in enumerate(FIELD_MAP)
-        ],
+        F.inline(
+            F.array(
+                F.struct(
+                    F.col("_v").isNull().alias("_not_json"),
+                    *[
+                        F.try_variant_get("_v", path, "variant").alias(_node_name(i))
+                        for i, (_, path, _) in enumerate(FIELD_MAP)
+                    ],
+                )
+            )
+        ),
     )
     bad_type = F.lit(False)
     values = {}
