@@ -57,7 +57,7 @@ _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 _JSON_OBJECT_START = r"^[ \t\n\r]*\{"
 _EMPTY_OBJECT = r"^[ \t\n\r]*\{[ \t\n\r]*\}[ \t\n\r]*$"
 _JSON_NULL = r"^[ \t\n\r]*null[ \t\n\r]*$"
-_NUMERIC_KIND = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)"
+_NUMERIC_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
 def utf8_text(value: Column) -> Column:
@@ -73,7 +73,7 @@ def _kind_ok(node: Column, kind: str) -> Column:
         return schema == "STRING"
     if kind == OBJECT:
         return schema.startswith("OBJECT")
-    numeric = schema.rlike(_NUMERIC_KIND)
+    numeric = schema.isin(*_NUMERIC_KINDS) | schema.startswith("DECIMAL")
     if kind == NUMBER:
         return numeric
     as_double = F.try_variant_get(node, "$", "double")
