@@ -6,7 +6,10 @@ the day), run the window inside each ``(key, bucket)`` and stitch bucket
 boundaries with a second window over one summary row per bucket, which is
 small even for the largest key.
 
-Keys compare null-safe: a NULL key value is a group of its own.
+The key columns are packed into one struct column: struct equality treats
+NULL fields as equal, so a NULL key value is a group of its own, and the
+stitching join on ``(key, bucket)`` reuses the window's hash partitioning, so
+the large side is shuffled once.
 """
 
 from __future__ import annotations
@@ -15,18 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
-    """Left join on ``cols`` with NULL equal to NULL; ``cols`` appear once."""
-    renamed = right.select(
-        *[F.col(c).alias("_r_" + c) for c in cols], *[c for c in right.columns if c not in cols]
-    )
-    cond = None
-    for c in cols:
-        part = left[c].eqNullSafe(renamed["_r_" + c])
-        cond = part if cond is None else cond & part
-    return left.join(renamed, cond, "left").drop(*["_r_" + c for c in cols])
-
-
 def with_previous(
     df: DataFrame,
     keys: list[str],
@@ -40,21 +31,21 @@ def with_previous(
     make rows unique within a group); ``bucket`` must not decrease along that
     order. The first row of a group gets NULLs.
     """
-    staged = df.withColumn("_bucket", bucket)
-    inner = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    staged = df.select("*", F.struct(*keys).alias("_k"), bucket.alias("_bucket"))
+    inner = Window.partitionBy("_k", "_bucket").orderBy(*order)
     local = staged.select(
         "*",
         (F.row_number().over(inner) == 1).alias("_first"),
         *[F.lag(c).over(inner).alias("prev_" + c) for c in carry],
     )
-    last = staged.groupBy(*keys, "_bucket").agg(
+    last = staged.groupBy("_k", "_bucket").agg(
         F.max_by(F.struct(*carry), F.struct(*order)).alias("_last")
     )
-    across = Window.partitionBy(*keys).orderBy("_bucket")
-    boundary = last.select(*keys, "_bucket", F.lag("_last").over(across).alias("_prev_last"))
-    joined = _null_safe_join(local, boundary, keys + ["_bucket"])
+    across = Window.partitionBy("_k").orderBy("_bucket")
+    boundary = last.select("_k", "_bucket", F.lag("_last").over(across).alias("_prev_last"))
+    joined = local.join(boundary, ["_k", "_bucket"], "left")
     return joined.select(
-        *[c for c in df.columns],
+        *df.columns,
         *[
             F.when(F.col("_first"), F.col("_prev_last." + c))
             .otherwise(F.col("prev_" + c))
@@ -68,17 +59,22 @@ def running_count(
     df: DataFrame, keys: list[str], order: list[str], flag: str, bucket: Column, name: str
 ) -> DataFrame:
     """Add ``name``: the number of rows with ``flag`` true up to and including this row."""
-    staged = df.withColumn("_bucket", bucket).withColumn("_f", F.col(flag).cast("bigint"))
-    inner = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(
+    staged = df.select(
+        "*",
+        F.struct(*keys).alias("_k"),
+        bucket.alias("_bucket"),
+        F.col(flag).cast("bigint").alias("_f"),
+    )
+    inner = Window.partitionBy("_k", "_bucket").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     local = staged.withColumn("_cum", F.sum("_f").over(inner))
-    totals = staged.groupBy(*keys, "_bucket").agg(F.sum("_f").alias("_t"))
-    across = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
+    totals = staged.groupBy("_k", "_bucket").agg(F.sum("_f").alias("_t"))
+    across = Window.partitionBy("_k").orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1
     )
     before = totals.select(
-        *keys, "_bucket", F.coalesce(F.sum("_t").over(across), F.lit(0)).alias("_before")
+        "_k", "_bucket", F.coalesce(F.sum("_t").over(across), F.lit(0)).alias("_before")
     )
-    joined = _null_safe_join(local, before, keys + ["_bucket"])
+    joined = local.join(before, ["_k", "_bucket"], "left")
     return joined.select(*df.columns, (F.col("_before") + F.col("_cum")).alias(name))
