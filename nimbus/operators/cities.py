@@ -9,10 +9,10 @@ places. Keys ``(city, country)`` compare exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nimbus.functions.geo import haversine_km
+from nimbus.functions.geo import EARTH_RADIUS_KM, haversine_km
 from nimbus.functions.text import blank_to_null, parse_coordinate, parse_whole_number
 from nimbus.functions.timefuncs import hour_start
 from nimbus.schemas import CITY_COLUMNS, CITY_KEY, CITY_TEXT_LIMITS, MEASURES, PLACE
@@ -146,11 +146,38 @@ def unknown_cities(readings: DataFrame, stored: DataFrame) -> DataFrame:
     return per_name.join(names, "city", "left_anti")
 
 
+GRID_DEGREES = 1.0
+_LNG_CELLS = int(360 / GRID_DEGREES)
+
+
+def _nearest(pairs: DataFrame) -> DataFrame:
+    dist = haversine_km(F.col("latitude"), F.col("longitude"), F.col("_lat"), F.col("_lng"))
+    return pairs.groupBy(*PLACE, "readings").agg(
+        F.min(F.struct(dist.alias("d"), F.col("country").alias("c"))).alias("_n")
+    )
+
+
+def _block_clearance_km(lat: Column, lng: Column) -> Column:
+    """Smallest distance from a point to anything outside its 3x3 block of grid cells."""
+    g = GRID_DEGREES
+    cell_lat, cell_lng = F.floor(lat / g), F.floor(lng / g)
+    dlat = F.least(lat - (cell_lat - 1) * g, (cell_lat + 2) * g - lat)
+    dlng = F.least(lng - (cell_lng - 1) * g, (cell_lng + 2) * g - lng, F.lit(90.0))
+    across_lat = F.radians(dlat) * EARTH_RADIUS_KM
+    across_lng = F.asin(F.least(F.lit(1.0), F.cos(F.radians(lat)) * F.sin(F.radians(dlng)))) * EARTH_RADIUS_KM
+    return F.least(across_lat, across_lng)
+
+
 def coordinate_drift(readings: DataFrame, stored: DataFrame) -> DataFrame:
     """Distance from each reading place to the nearest stored city of its name.
 
-    Places are aggregated from the readings first, so the name join runs
-    between two dimension-sized tables.
+    Places are aggregated from the readings first. Towns are then searched
+    on a grid: each place is compared only with same-name towns in its own
+    and the eight neighbouring cells. The nearest of those is provably the
+    nearest overall when it is closer than the edge of that 3x3 block; the
+    few places where it is not (or where the block holds no town) are
+    compared with every town of their name, so the result stays exact
+    without pairing every place with every same-name town.
     """
     places = (
         readings.filter(
@@ -160,15 +187,32 @@ def coordinate_drift(readings: DataFrame, stored: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("readings"))
     )
     towns = stored.filter(F.col("lat").isNotNull() & F.col("lng").isNotNull()).select(
-        "city", "country", F.col("lat").cast("double").alias("_lat"), F.col("lng").cast("double").alias("_lng")
+        "city",
+        "country",
+        F.col("lat").cast("double").alias("_lat"),
+        F.col("lng").cast("double").alias("_lng"),
     )
-    dist = haversine_km(F.col("latitude"), F.col("longitude"), F.col("_lat"), F.col("_lng"))
-    nearest = (
-        places.join(towns, "city")
-        .groupBy(*PLACE, "readings")
-        .agg(F.min(F.struct(dist.alias("d"), F.col("country").alias("c"))).alias("_n"))
+    cells = towns.select(
+        "*",
+        F.floor(F.col("_lat") / GRID_DEGREES).alias("_cy"),
+        F.pmod(F.floor(F.col("_lng") / GRID_DEGREES), F.lit(_LNG_CELLS)).alias("_cx"),
+    )
+    offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
+    probes = places.select(
+        "*",
+        F.explode(offsets).alias("_o"),
+    ).select(
+        *PLACE,
+        "readings",
+        (F.floor(F.col("latitude") / GRID_DEGREES) + F.col("_o.dy")).alias("_cy"),
+        F.pmod(F.floor(F.col("longitude") / GRID_DEGREES) + F.col("_o.dx"), F.lit(_LNG_CELLS)).alias("_cx"),
     )
-    return nearest.select(
+    near = _nearest(probes.join(cells, ["city", "_cy", "_cx"]))
+    clearance = _block_clearance_km(F.col("latitude"), F.col("longitude"))
+    settled = near.filter(F.col("_n.d") < clearance)
+    unsettled = places.join(settled.select(*PLACE), PLACE, "left_anti")
+    far = _nearest(unsettled.join(towns, "city"))
+    return settled.unionByName(far).select(
         *PLACE,
         F.col("_n.c").alias("country"),
         F.col("_n.d").alias("distance_km"),

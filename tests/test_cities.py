@@ -123,3 +123,41 @@ def test_csv_reader_binds_by_position(spark, scratch):
     assert rows[0]["city"] == "Málaga" and rows[0]["admin_name"] == "Andalucía, Sur"
     assert rows[1]["city"] == 'Quote "Town"' and rows[1]["population"] == "8.0"
     assert rows[0]["src_file"] == "cities_a.csv"
+
+
+def test_coordinate_drift_grid_search_is_exact(spark):
+    from nimbus.schemas import CITIES_SCHEMA, STORED_READINGS_SCHEMA
+    from decimal import Decimal
+    import math
+    import random
+
+    rng = random.Random(5)
+    # Made-up towns sharing one name across the globe, including near the
+    # antimeridian and the poles, plus places near and far from them.
+    towns = []
+    for i in range(300):
+        lat = round(rng.uniform(-89.9, 89.9), 6)
+        lng = round(rng.uniform(-180, 179.999), 6)
+        towns.append(("Santa", Decimal(str(lat)), Decimal(str(lng)), f"C{i % 17}", None, None, None, None, None))
+    towns.append(("Santa", Decimal("10.000000"), Decimal("179.900000"), "East", None, None, None, None, None))
+    stored = spark.createDataFrame(towns, CITIES_SCHEMA)
+    fields = [f.name for f in STORED_READINGS_SCHEMA.fields]
+    rows = []
+    points = [(rng.uniform(-90, 90), rng.uniform(-180, 180)) for _ in range(150)]
+    points += [(10.0, -179.95), (89.99, 0.0), (-89.99, 45.0)]
+    for i, (lat, lng) in enumerate(points):
+        row = dict.fromkeys(fields)
+        row.update(id=i, city="Santa", latitude=lat, longitude=lng)
+        rows.append(tuple(row[f] for f in fields))
+    readings = spark.createDataFrame(rows, STORED_READINGS_SCHEMA)
+    got = {(r["latitude"], r["longitude"]): (r["country"], r["distance_km"]) for r in cities.coordinate_drift(readings, stored).collect()}
+
+    def hav(a, b, c, d):
+        p1, p2 = math.radians(a), math.radians(c)
+        x = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin((math.radians(d) - math.radians(b)) / 2) ** 2
+        return 2 * 6371.0 * math.asin(min(1.0, math.sqrt(x)))
+
+    for lat, lng in points:
+        best = min((hav(lat, lng, float(t[1]), float(t[2])), t[3]) for t in towns)
+        country, dist = got[(lat, lng)]
+        assert country == best[1] and abs(dist - best[0]) < 1e-6
