@@ -95,20 +95,53 @@ def rain_episodes(readings: DataFrame) -> DataFrame:
 
 
 def condition_transitions(readings: DataFrame) -> DataFrame:
-    """Counts of (previous label, label) between consecutive rows of a place."""
+    """Counts of (previous label, label) between consecutive rows of a place.
+
+    Rows order by instant, then id. Rows sharing a place and instant are
+    first collapsed: when they all carry one label (repeated copies) they
+    add ``n - 1`` same-label pairs without being ordered; only instants
+    whose rows disagree are ordered by id. Pairs across instants come from
+    one summary row per (place, instant), so repeated copies never pile up
+    in a single ordered partition.
+    """
     rows = readings.select(
-        *PLACE,
+        F.struct(*PLACE).alias("_k"),
         "id",
         _instant().alias("instant"),
         condition_label(F.col("weathercode")).alias("label"),
     ).filter(F.col("instant").isNotNull())
-    paired = with_previous(
-        rows, PLACE, ["instant", "id"], ["label"], F.col("instant").cast("date")
+    per_instant = rows.groupBy("_k", "instant").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("label").alias("_lo"),
+        F.max("label").alias("_hi"),
+        F.min_by("label", "id").alias("_first"),
+        F.max_by("label", "id").alias("_last"),
+    )
+    same = per_instant.filter((F.col("_lo") == F.col("_hi")) & (F.col("_n") > 1)).select(
+        F.col("_lo").alias("from_label"), F.col("_lo").alias("to_label"), (F.col("_n") - 1).alias("_c")
+    )
+    mixed_instants = per_instant.filter(F.col("_lo") != F.col("_hi")).select("_k", "instant")
+    by_id = Window.partitionBy("_k", "instant").orderBy("id")
+    mixed = (
+        rows.join(mixed_instants, ["_k", "instant"], "left_semi")
+        .select(F.lag("label").over(by_id).alias("from_label"), F.col("label").alias("to_label"))
+        .filter(F.col("from_label").isNotNull())
+        .select("from_label", "to_label", F.lit(1).cast("bigint").alias("_c"))
+    )
+    across = with_previous(
+        per_instant.select("_k", "instant", "_first", "_last"),
+        ["_k"],
+        ["instant"],
+        ["_last"],
+        F.col("instant").cast("date"),
+    ).filter(F.col("prev__last").isNotNull()).select(
+        F.col("prev__last").alias("from_label"), F.col("_first").alias("to_label"), F.lit(1).cast("bigint").alias("_c")
     )
     return (
-        paired.filter(F.col("prev_label").isNotNull())
-        .groupBy(F.col("prev_label").alias("from_label"), F.col("label").alias("to_label"))
-        .agg(F.count(F.lit(1)).alias("transitions"))
+        same.unionByName(mixed)
+        .unionByName(across)
+        .groupBy("from_label", "to_label")
+        .agg(F.sum("_c").alias("transitions"))
     )
 
 
@@ -161,53 +194,59 @@ def stale_places(readings: DataFrame, as_of=None, max_age_minutes: int = 60) ->
 def trailing_day_temperature(readings: DataFrame) -> DataFrame:
     """Per reading: mean Celsius temperature of its place over the preceding 24 hours.
 
-    The window is ``(t - 24h, t]`` on the instant. Each place is split by UTC
-    day; Celsius values are pre-summed per (place, instant) and sent to their
-    own day and the next one, so every day's partition holds all values its
-    rows can reach and no partition grows beyond two days of one place.
+    The window is ``(t - 24h, t]`` on the instant, so every reading of a
+    place at one instant gets the same answer. It is computed once per
+    (place, instant): Celsius values are pre-summed per (place, instant) and
+    sent to their own UTC day and the next one, so each day's partition holds
+    all values its instants can reach and no partition grows beyond two days
+    of one place. The answers are then joined back to the readings.
     """
     base = readings.select(
-        "id", *PLACE, ntz_epoch_micros(_instant()).alias("_t"), "temperature_2m", "temperature_unit"
+        "id",
+        F.struct(*PLACE).alias("_k"),
+        ntz_epoch_micros(_instant()).alias("_t"),
+        "temperature_2m",
+        "temperature_unit",
     ).filter(F.col("_t").isNotNull())
     day = F.floor(F.col("_t") / DAY_MICROS)
-    values = (
-        base.filter((F.col("temperature_unit") == CELSIUS) & F.col("temperature_2m").isNotNull())
-        .groupBy(*PLACE, "_t")
-        .agg(F.sum("temperature_2m").alias("_s"), F.count(F.lit(1)).alias("_c"))
-        .withColumn("_day", day)
+    per_instant = base.groupBy("_k", "_t").agg(
+        F.sum(F.when(F.col("temperature_unit") == CELSIUS, F.col("temperature_2m"))).alias("_s"),
+        F.count(F.when(F.col("temperature_unit") == CELSIUS, F.col("temperature_2m"))).alias("_c"),
     )
-    spread = values.select(
-        *PLACE,
-        "_t",
-        "_s",
-        "_c",
-        F.explode(F.array(F.col("_day"), F.col("_day") + 1)).alias("_day"),
-        F.lit(None).cast("bigint").alias("id"),
+    values = per_instant.filter(F.col("_c") > 0).select(
+        "_k", "_t", "_s", "_c", F.explode(F.array(day, day + 1)).alias("_day"), F.lit(False).alias("_target")
     )
-    targets = base.select(
-        *PLACE,
+    targets = per_instant.select(
+        "_k",
         "_t",
         F.lit(None).cast("double").alias("_s"),
         F.lit(None).cast("bigint").alias("_c"),
         day.alias("_day"),
-        "id",
+        F.lit(True).alias("_target"),
     )
     frame = (
-        Window.partitionBy(*PLACE, "_day")
+        Window.partitionBy("_k", "_day")
         .orderBy("_t")
         .rangeBetween(-(DAY_MICROS - 1), Window.currentRow)
     )
-    both = spread.unionByName(targets)
-    summed = both.select(
-        "id",
-        F.sum("_s").over(frame).alias("_sum"),
-        F.coalesce(F.sum("_c").over(frame), F.lit(0)).alias("samples"),
-    ).filter(F.col("id").isNotNull())
-    return summed.select(
-        "id",
-        F.when(F.col("samples") > 0, F.col("_sum") / F.col("samples")).alias("mean_24h"),
-        F.col("samples").cast("bigint").alias("samples"),
+    answers = (
+        values.unionByName(targets)
+        .select(
+            "_k",
+            "_t",
+            "_target",
+            F.sum("_s").over(frame).alias("_sum"),
+            F.coalesce(F.sum("_c").over(frame), F.lit(0)).alias("samples"),
+        )
+        .filter(F.col("_target"))
+        .select(
+            "_k",
+            "_t",
+            F.when(F.col("samples") > 0, F.col("_sum") / F.col("samples")).alias("mean_24h"),
+            F.col("samples").cast("bigint").alias("samples"),
+        )
     )
+    return base.select("id", "_k", "_t").join(answers, ["_k", "_t"]).select("id", "mean_24h", "samples")
 
 
 # Reference SQL (DuckDB dialect) stating what each view returns, with plain

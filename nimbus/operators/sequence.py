@@ -31,23 +31,23 @@ def with_previous(
     make rows unique within a group); ``bucket`` must not decrease along that
     order. The first row of a group gets NULLs.
     """
-    staged = df.select("*", F.struct(*keys).alias("_k"), bucket.alias("_bucket"))
-    inner = Window.partitionBy("_k", "_bucket").orderBy(*order)
+    staged = df.select("*", F.struct(*keys).alias("__s_k"), bucket.alias("__s_bucket"))
+    inner = Window.partitionBy("__s_k", "__s_bucket").orderBy(*order)
     local = staged.select(
         "*",
-        (F.row_number().over(inner) == 1).alias("_first"),
+        (F.row_number().over(inner) == 1).alias("__s_first"),
         *[F.lag(c).over(inner).alias("prev_" + c) for c in carry],
     )
-    last = staged.groupBy("_k", "_bucket").agg(
-        F.max_by(F.struct(*carry), F.struct(*order)).alias("_last")
+    last = staged.groupBy("__s_k", "__s_bucket").agg(
+        F.max_by(F.struct(*carry), F.struct(*order)).alias("__s_last")
     )
-    across = Window.partitionBy("_k").orderBy("_bucket")
-    boundary = last.select("_k", "_bucket", F.lag("_last").over(across).alias("_prev_last"))
-    joined = local.join(boundary, ["_k", "_bucket"], "left")
+    across = Window.partitionBy("__s_k").orderBy("__s_bucket")
+    boundary = last.select("__s_k", "__s_bucket", F.lag("__s_last").over(across).alias("__s_prev_last"))
+    joined = local.join(boundary, ["__s_k", "__s_bucket"], "left")
     return joined.select(
         *df.columns,
         *[
-            F.when(F.col("_first"), F.col("_prev_last." + c))
+            F.when(F.col("__s_first"), F.col("__s_prev_last." + c))
             .otherwise(F.col("prev_" + c))
             .alias("prev_" + c)
             for c in carry
@@ -61,20 +61,20 @@ def running_count(
     """Add ``name``: the number of rows with ``flag`` true up to and including this row."""
     staged = df.select(
         "*",
-        F.struct(*keys).alias("_k"),
-        bucket.alias("_bucket"),
-        F.col(flag).cast("bigint").alias("_f"),
+        F.struct(*keys).alias("__s_k"),
+        bucket.alias("__s_bucket"),
+        F.col(flag).cast("bigint").alias("__s_f"),
     )
-    inner = Window.partitionBy("_k", "_bucket").orderBy(*order).rowsBetween(
+    inner = Window.partitionBy("__s_k", "__s_bucket").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    local = staged.withColumn("_cum", F.sum("_f").over(inner))
-    totals = staged.groupBy("_k", "_bucket").agg(F.sum("_f").alias("_t"))
-    across = Window.partitionBy("_k").orderBy("_bucket").rowsBetween(
+    local = staged.withColumn("__s_cum", F.sum("__s_f").over(inner))
+    totals = staged.groupBy("__s_k", "__s_bucket").agg(F.sum("__s_f").alias("__s_t"))
+    across = Window.partitionBy("__s_k").orderBy("__s_bucket").rowsBetween(
         Window.unboundedPreceding, -1
     )
     before = totals.select(
-        "_k", "_bucket", F.coalesce(F.sum("_t").over(across), F.lit(0)).alias("_before")
+        "__s_k", "__s_bucket", F.coalesce(F.sum("__s_t").over(across), F.lit(0)).alias("__s_before")
     )
-    joined = local.join(before, ["_k", "_bucket"], "left")
-    return joined.select(*df.columns, (F.col("_before") + F.col("_cum")).alias(name))
+    joined = local.join(before, ["__s_k", "__s_bucket"], "left")
+    return joined.select(*df.columns, (F.col("__s_before") + F.col("__s_cum")).alias(name))

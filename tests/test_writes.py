@@ -95,3 +95,32 @@ def test_approximate_bounds(spark, data_dir):
         for q, v in zip((0.5, 0.9), quantiles[hour]):
             positions = [i + 1 for i, x in enumerate(vs) if x == v]
             assert any(abs(i - q * n) <= 0.01 * n + 1 for i in positions)
+
+
+def test_transitions_with_copies_and_conflicts(spark):
+    from nimbus.schemas import STORED_READINGS_SCHEMA
+
+    fields = [f.name for f in STORED_READINGS_SCHEMA.fields]
+    t0 = dt.datetime(2026, 9, 1, 23, 30)
+    spec = [
+        (1, "A", t0, 0), (2, "A", t0, 0), (3, "A", t0, 0),
+        (4, "A", t0 + dt.timedelta(minutes=15), 61), (7, "A", t0 + dt.timedelta(minutes=15), 0),
+        (5, "A", t0 + dt.timedelta(minutes=15), 95),
+        (6, "A", t0 + dt.timedelta(minutes=45), None),
+        (8, None, t0, 2), (9, None, t0 + dt.timedelta(hours=1), 45),
+    ]
+    rows = []
+    for i, city, when, code in spec:
+        row = dict.fromkeys(fields)
+        row.update(id=i, city=city, event_time=when, utc_offset_seconds=0, weathercode=code)
+        rows.append(tuple(row[f] for f in fields))
+    df = spark.createDataFrame(rows, STORED_READINGS_SCHEMA)
+    got = {(r[0], r[1]): r[2] for r in places.condition_transitions(df).collect()}
+    assert got == {
+        ("Clear Sky", "Clear Sky"): 2,
+        ("Clear Sky", "Rainy"): 1,
+        ("Rainy", "Stormy"): 1,
+        ("Stormy", "Clear Sky"): 1,
+        ("Clear Sky", "Other"): 1,
+        ("Partly Cloudy", "Foggy"): 1,
+    }
