@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nimbus.functions.observation import decode_documents, utf8_text
@@ -109,9 +109,11 @@ def heavy_cities(topic: DataFrame, min_share: float = 0.01) -> DataFrame:
         .groupBy("city")
         .agg(F.count(F.lit(1)).alias("approx_messages"))
     )
-    total = F.sum("approx_messages").over(Window.partitionBy())
+    # The total is one row, so broadcasting it is bounded whatever the data size.
+    total = counts.agg(F.sum("approx_messages").alias("_total")).withColumn("_one", F.lit(1))
     return (
-        counts.withColumn("_total", total)
+        counts.withColumn("_one", F.lit(1))
+        .join(F.broadcast(total), "_one")
         .filter(F.col("approx_messages") >= F.lit(min_share) * F.col("_total"))
         .select("city", "approx_messages")
     )
