@@ -129,7 +129,7 @@ def test_transitions_with_copies_and_conflicts(spark):
 def test_assign_ids_dense_and_unique(spark, data_dir):
     from nimbus.operators.ids import assign_ids
 
-    readings = tables.readings(spark, f"{data_dir}/sf0.01").repartition(7, "city").persist()
+    readings = tables.readings(spark, f"{data_dir}/sf0.01").drop("id").repartition(7, "city").persist()
     ids = sorted(r[0] for r in assign_ids(readings, 1000).select("id").collect())
     assert ids == list(range(1000, 1000 + readings.count()))
     readings.unpersist()
