@@ -27,8 +27,7 @@ RULES: dict[str, Column] = {
     "duplicate_lines": F.col("n_dup_lines") > 0.6 * F.size(F.split("text", "\n")),
     "word_length": ~(F.col("word_chars") / F.col("n_words")).between(2.5, 12),
     "exclamations": F.regexp_count("text", F.lit("!")) > 0.5 * F.col("n_words"),
-    "capitals": F.regexp_count("text", F.lit(r"\p{Lu}")) > 0.3 * F.col("word_chars"),
-    "no_letters": F.length(F.regexp_replace("text", r"\P{L}+", "")) < 0.5 * F.col("word_chars"),
+    "capitals": F.regexp_count("text", F.lit(r"[\p{Lu}]")) > 0.3 * F.col("word_chars"),
 }
 
 
@@ -75,20 +74,31 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 def _covered_words(windows: Column) -> Column:
-    """Words covered by windows whose hash occurs more than once, by sorting (hash, position) pairs."""
-    placed = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    """Words covered by windows whose hash occurs more than once.
 
-    def repeated(pairs: Column) -> Column:
-        same = F.filter(
-            pairs,
-            lambda p, i: (p["h"] == F.get(pairs, i - 1)["h"]) | (p["h"] == F.get(pairs, i + 1)["h"]),
+    Each window becomes one number that sorts by hash and carries its position
+    as the remainder, so that equal windows end up side by side.
+    """
+    size = F.size(windows)
+    placed = F.sort_array(
+        F.transform(windows, lambda h, i: F.shiftright(h, 1) - F.pmod(F.shiftright(h, 1), size) + i)
+    )
+
+    def repeated(sorted_windows: Column) -> Column:
+        positions = F.transform(sorted_windows, lambda p: F.pmod(p, size).cast("int"))
+        same = F.transform(
+            F.array(positions),
+            lambda at: F.filter(
+                at,
+                lambda p, i: (F.get(windows, p) == F.get(windows, F.get(at, i - 1)))
+                | (F.get(windows, p) == F.get(windows, F.get(at, i + 1))),
+            ),
         )
-        return F.transform(same, lambda p: p["i"])
+        return same[0]
 
     # A one-element array binds an intermediate result to a name, so that it is computed once.
-    starts = F.flatten(F.transform(F.array(placed), repeated))
     covered = F.transform(
-        F.array(starts),
+        F.transform(F.array(placed), repeated),
         lambda s: F.size(
             F.array_distinct(F.concat(s, F.transform(s, lambda i: i + 1), F.transform(s, lambda i: i + 2)))
         ),
