@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nimbus.llm import decontamination, line_dedup, mixing, quality_rules, sharding, token_counts, warc
+from nimbus.llm import decontamination, line_dedup, mixing, ngram_join, quality_rules, sharding, token_counts, warc
 from nimbus.llm.text import word_count
 from nimbus.session import fresh_dir
 
@@ -82,3 +82,9 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     folder = fresh_dir(spark, "warc")
     warc.write_archives(_table(spark, root, "pages"), folder)
     return warc.read_archives(spark, folder, payloads=False).drop("payload", "url")
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The group of similar texts of every document."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return ngram_join.similarity_groups(docs).select("doc_id", "n_shingles", "component_id")
