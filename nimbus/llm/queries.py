@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nimbus.llm import decontamination, line_dedup, mixing, ngram_join, quality_rules, sharding, token_counts, warc
+from nimbus.llm import classifier, decontamination, line_dedup, mixing, ngram_join, quality_rules, sharding, token_counts, warc
 from nimbus.llm.text import word_count
 from nimbus.session import fresh_dir
 
@@ -88,3 +88,11 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """The group of similar texts of every document."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
     return ngram_join.similarity_groups(docs).select("doc_id", "n_shingles", "component_id")
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The quality score of every document, from a model that never saw a third of the labels."""
+    docs = _table(spark, root, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 3 == 1
+    model = classifier.fit_quality(docs, _table(spark, root, "labels").filter(~held_out))
+    return classifier.score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
