@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nimbus.llm import classifier, decontamination, line_dedup, mixing, ngram_join, quality_rules, sharding, token_counts, warc
+from nimbus.llm import classifier, decontamination, line_dedup, mixing, ngram_join, quality_rules, sharding, substring_dedup, token_counts, warc
 from nimbus.llm.text import word_count
 from nimbus.session import fresh_dir
 
@@ -96,3 +96,8 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 3 == 1
     model = classifier.fit_quality(docs, _table(spark, root, "labels").filter(~held_out))
     return classifier.score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def unrepeated_texts(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the long strings that occurred earlier."""
+    return substring_dedup.remove_repeats(_table(spark, root, "documents"), texts=False).drop("kept")
