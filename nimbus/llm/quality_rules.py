@@ -21,6 +21,8 @@ from nimbus.llm.text import BLANKS
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
+STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
 #: Each rule is true for documents to reject. ``n_words`` is above zero where they run.
 RULES: dict[str, Column] = {
     "symbols": F.col("n_symbols") > 0.1 * F.col("n_words"),
@@ -68,9 +70,11 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         }
     ).drop("_words", "_lines", "_hashes")
     repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")
-    return counted.withColumn(
-        "n_repeat_words", F.when(repeats, _covered_words(F.col("_windows"))).otherwise(0).cast("long")
-    ).drop("_windows")
+    covered = F.when(repeats, _covered_words(F.col("_windows"))).otherwise(0).cast("long")
+    statistics = F.struct("n_words", "word_chars", "n_symbols", "n_dup_lines", covered.alias("n_repeat_words"))
+    # Filters on the statistics stop at a generator; pushed below it they would compute every step again.
+    kept = [c for c in docs.columns if c not in STATISTICS]
+    return counted.select(*kept, F.explode(F.array(statistics)).alias("_statistics")).select(*kept, "_statistics.*")
 
 
 def _covered_words(windows: Column) -> Column:
