@@ -66,6 +66,19 @@ def utf8_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
+def parse_document(df: DataFrame, text: Column) -> Column:
+    """Variant of a text column of ``df`` that is exactly one complete JSON text, else NULL.
+
+    The parser stops after the first value. Only one complete value still
+    parses both as the member of a list and as the member of an object. Of a
+    repeated key the last value counts.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(named.isNotNull(), F.try_variant_get(listed, "$[0]", "variant"))
+
+
 def _kind_ok(node: Column, kind: str) -> Column:
     """True when a present, non-null JSON node has the expected kind."""
     schema = F.schema_of_variant(node)
@@ -77,11 +90,12 @@ def _kind_ok(node: Column, kind: str) -> Column:
     if kind == NUMBER:
         return numeric
     as_double = F.try_variant_get(node, "$", "double")
-    return (
-        numeric
-        & (as_double == F.floor(as_double))
-        & as_double.between(_INT_MIN, _INT_MAX)
+    # Decimals are exact in the variant, so their digits decide; a double may have been rounded.
+    digits = F.try_variant_get(node, "$", "string")
+    integral = F.when(schema.startswith("DECIMAL"), digits.rlike(r"^-?\d+(\.0*)?$")).otherwise(
+        as_double == F.floor(as_double)
     )
+    return numeric & integral & as_double.between(_INT_MIN, _INT_MAX)
 
 
 def _node_name(i: int) -> str:
@@ -99,7 +113,7 @@ def decode_documents(df: DataFrame, text: Column, keep: list[str]) -> DataFrame:
     # columns are not pushed below it, which would parse every document twice.
     parsed = df.select(
         *keep,
-        F.inline(F.array(F.struct(text.alias("_text"), F.try_parse_json(text).alias("_v")))),
+        F.inline(F.array(F.struct(text.alias("_text"), parse_document(df, text).alias("_v")))),
     )
     # Each mapped field is looked up once; the generator keeps the optimizer
     # from inlining the lookups into every check that reads them.
@@ -163,9 +177,9 @@ def decode_documents(df: DataFrame, text: Column, keep: list[str]) -> DataFrame:
     )
 
 
-def top_level_city(text: Column) -> Column:
-    """Top-level ``city`` of a JSON document when it is a string, else NULL."""
-    node = F.try_variant_get(F.try_parse_json(text), "$.city", "variant")
+def top_level_city(document: Column) -> Column:
+    """Top-level ``city`` of a parsed document when it is a string, else NULL."""
+    node = F.try_variant_get(document, "$.city", "variant")
     return F.when(
         F.schema_of_variant(node) == "STRING", F.try_variant_get(node, "$", "string")
     )

@@ -22,6 +22,9 @@ from nimbus.operators.landing import landing_key
 FORECAST_URL = "https://api.open-meteo.com/v1/forecast"
 FETCHED_SCHEMA = "city string, latitude decimal(9,6), longitude decimal(9,6), document string, error string"
 
+#: Error of cities that cannot be asked for; they do not stop a run.
+NO_COORDINATES = "no coordinates"
+
 Transport = Callable[[dict], str]
 
 
@@ -46,6 +49,10 @@ def fetch_observations(requests: DataFrame, transport: Transport, concurrency: i
         for batch in batches:
             documents, errors = [], []
             for row in batch.itertuples(index=False):
+                if pd.isna(row.latitude) or pd.isna(row.longitude):
+                    documents.append(None)
+                    errors.append(NO_COORDINATES)
+                    continue
                 params = {
                     "latitude": row.latitude,
                     "longitude": row.longitude,
@@ -90,13 +97,14 @@ def land_observations(
     """Tag, key and land fetched documents; append the run's keys to the manifest.
 
     ``on_error="fail"`` (default) aborts the run before landing anything
-    when any request failed; ``"keep"`` lands the successes. Returns the
+    when any request failed; ``"keep"`` lands the successes. Cities without
+    coordinates are left out either way. Returns the
     manifest rows of this run.
     """
     staged_path = f"{landing_path}/_staging/{run_id}"
     fetched.write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    failed = staged.filter(F.col("error").isNotNull()).select("city", "error").limit(1).collect()
+    failed = staged.filter(F.col("error") != NO_COORDINATES).select("city", "error").limit(1).collect()
     if failed and on_error == "fail":
         raise RuntimeError(f"fetch failed for {failed[0]['city']!r}: {failed[0]['error']}")
     good = staged.filter(F.col("error").isNull())
@@ -116,7 +124,12 @@ def land_observations(
         F.current_timestamp().alias("written_at"),
     )
     rows.write.mode("append").parquet(f"{landing_path}/writes")
-    landed = spark.read.parquet(f"{landing_path}/writes").filter(F.col("run_id") == F.lit(run_id))
-    manifest = landed.select(F.lit(run_id).alias("run_id"), "object_key")
-    manifest.write.mode("append").parquet(manifest_path)
+    # A retry takes the place of what the run listed before.
+    (
+        keyed.select(F.lit(run_id).alias("run_id"), "object_key")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("run_id")
+        .parquet(manifest_path)
+    )
     return spark.read.parquet(manifest_path).filter(F.col("run_id") == F.lit(run_id))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nimbus.functions.observation import decode_documents, top_level_city
+from nimbus.functions.observation import decode_documents, parse_document, top_level_city
 from nimbus.schemas import READING_COLUMNS
 
 _EMPTY_OBJECT = r"^[ \t\n\r]*\{[ \t\n\r]*\}[ \t\n\r]*$"
@@ -40,7 +40,7 @@ def landing_latest(writes: DataFrame) -> DataFrame:
 
 def landing_keys(writes: DataFrame) -> DataFrame:
     """Key rebuilt from each document's city and local time, checked against the stored key."""
-    v = F.try_parse_json(F.col("payload"))
+    v = parse_document(writes, F.col("payload"))
     parsed = writes.select(
         "write_seq",
         "object_key",
@@ -84,7 +84,7 @@ def tag_city(writes: DataFrame) -> DataFrame:
     docs = writes.select(
         "write_seq",
         "object_key",
-        F.inline(F.array(F.struct(fields.alias("_m"), F.col("payload").rlike(r"^[ \t\n\r]*\{").alias("_obj")))),
+        F.inline(F.array(F.struct(F.when(parse_document(writes, F.col("payload")).isNotNull(), fields).alias("_m"), F.col("payload").rlike(r"^[ \t\n\r]*\{").alias("_obj")))),
     ).filter(F.col("_obj") & F.col("_m").isNotNull())
     kept = F.map_filter(F.col("_m"), lambda k, v: k != F.lit("city"))
     tagged = F.map_concat(kept, F.create_map(F.lit("city"), key_city(F.col("object_key")).cast("variant")))
@@ -121,10 +121,10 @@ def _message_rows(docs: DataFrame) -> DataFrame:
     ``skip`` for ``{}`` and JSON null, and the message ``key``/``value``.
     The value is the stored JSON text itself, so it parses to the same value.
     """
-    v = F.try_parse_json(F.col("payload"))
+    v = parse_document(docs, F.col("payload"))
     staged = docs.select(
         "*",
-        F.inline(F.array(F.struct(v.isNotNull().alias("_json"), F.is_variant_null(v).alias("_null"), top_level_city(F.col("payload")).alias("_city")))),
+        F.inline(F.array(F.struct(v.isNotNull().alias("_json"), F.is_variant_null(v).alias("_null"), top_level_city(v).alias("_city")))),
     )
     skip = F.col("_json") & (F.col("_null") | F.col("payload").rlike(_EMPTY_OBJECT))
     problem = (

@@ -5,31 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nimbus.functions.observation import decode_documents, utf8_text
+from nimbus.functions.observation import decode_documents, parse_document, utf8_text
 from nimbus.functions.timefuncs import instant_epoch_micros, ntz_epoch_micros, utc_instant
 from nimbus.schemas import READING_COLUMNS
 
 POSITION = ["partition", "offset"]
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over the session's cores when the input has fewer splits.
-
-    Decoding is CPU-bound; a few large input splits (a small topic written
-    as one file) would leave most cores idle. On large inputs the scan
-    already has more splits than cores and nothing changes.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def decode_messages(topic: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Every message with its rejection ``reason`` (NULL when valid) and reading columns."""
     keep = POSITION if keep is None else keep
-    return decode_documents(spread_for_cpu(topic), utf8_text(F.col("value")), keep)
+    return decode_documents(topic, utf8_text(F.col("value")), keep)
 
 
 def flatten_observations(topic: DataFrame) -> DataFrame:
@@ -49,7 +35,7 @@ def malformed_messages(topic: DataFrame) -> DataFrame:
 def message_key_mismatch(topic: DataFrame) -> DataFrame:
     """Object messages whose key is not the UTF-8 bytes of the body's string city."""
     text = utf8_text(F.col("value"))
-    v = F.try_parse_json(text)
+    v = parse_document(topic, text)
     staged = topic.select(
         *POSITION,
         "key",

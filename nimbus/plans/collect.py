@@ -11,6 +11,7 @@ from nimbus.operators.cities import weather_requests
 from nimbus.operators.collect import Transport, fetch_observations, http_transport, land_observations
 from nimbus.session import fresh_dir
 from nimbus.sources import tables
+from nimbus.sources.files import path_exists
 
 
 def collect_observations(
@@ -32,10 +33,9 @@ def collect_observations(
     landing_path = f"{out_dir}/landing"
     requests = weather_requests(tables.stored_cities(spark, root))
     fetched = fetch_observations(requests, transport or http_transport(), concurrency)
-    try:
+    base = None
+    if path_exists(spark, f"{landing_path}/writes"):
         base = spark.read.parquet(f"{landing_path}/writes").agg(F.max("write_seq")).first()[0]
-    except Exception:
-        base = None
     land_observations(
         spark,
         fetched,

@@ -12,8 +12,9 @@ from nimbus.sources.topic import write_messages
 
 
 def latest_run_id(manifest: DataFrame) -> str:
-    """The most recent run listed in a manifest (run ids sort by schedule time)."""
-    row = manifest.agg(F.max("run_id")).first()
+    """The most recent run listed in a manifest, by the UTC time after ``scheduled__`` or ``manual__``."""
+    started = F.regexp_extract("run_id", "^[a-z]+__(.*)$", 1)
+    row = manifest.agg(F.max_by("run_id", F.struct(started, "run_id"))).first()
     if row is None or row[0] is None:
         raise ValueError("the manifest lists no runs")
     return row[0]

@@ -34,7 +34,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def readings(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "weather_readings")
+    """The stored readings, with the batch folders that the readings stream appends."""
+    reader = spark.read.schema(TABLE_SCHEMAS["weather_readings"]).option("recursiveFileLookup", "true")
+    return reader.parquet(table_path(root, "weather_readings"))
 
 
 def topic_messages(spark: SparkSession, root: str) -> DataFrame:

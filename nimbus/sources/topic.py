@@ -12,9 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nimbus.operators.ids import assign_ids
 from nimbus.schemas import TOPIC_SCHEMA
+from nimbus.sources.files import path_exists
 
 DEFAULT_TOPIC = "weather-topic"
+PARTITIONS = 12
 
 
 def read_topic_stream(
@@ -75,16 +78,21 @@ def write_messages(
 ) -> None:
     """Append ``(key, value)`` messages to the topic in one write.
 
-    Kafka assigns partitions and offsets itself. A folder topic stores the two
-    columns with the topic name and write time; a reader of the folder gets
-    partition and offset from the file layout it was given.
+    Kafka assigns partitions and offsets itself. In a folder topic the key
+    decides the partition, and offsets go on from the largest stored one, so
+    one writer at a time may append. ``messages`` must give the same rows when
+    it is read twice.
     """
     out = messages.select("key", "value")
     if kafka_options:
         out.write.format("kafka").options(**kafka_options).option("topic", topic).save()
         return
+    spark = messages.sparkSession
+    last = read_topic(spark, path).agg(F.max("offset")).first()[0] if path_exists(spark, path) else None
+    partition = F.pmod(F.xxhash64("key"), F.lit(PARTITIONS)).cast("int")
     (
-        out.withColumn("topic", F.lit(topic))
+        assign_ids(out, 0 if last is None else last + 1, "offset")
+        .withColumns({"partition": partition, "topic": F.lit(topic), "timestampType": F.lit(0)})
         .withColumn("timestamp", F.current_timestamp())
         .write.mode("append")
         .parquet(path)
