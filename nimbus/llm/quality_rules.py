@@ -23,13 +23,13 @@ MAX_REPEATED_PERCENT = 50
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-#: Each rule is true for documents to reject. ``n_words`` is above zero where they run.
-RULES: dict[str, Column] = {
-    "symbols": F.col("n_symbols") > 0.1 * F.col("n_words"),
-    "duplicate_lines": F.col("n_dup_lines") > 0.6 * F.size(F.split("text", "\n")),
-    "word_length": ~(F.col("word_chars") / F.col("n_words")).between(2.5, 12),
-    "exclamations": F.regexp_count("text", F.lit("!")) > 0.5 * F.col("n_words"),
-    "capitals": F.regexp_count("text", F.lit(r"[\p{Lu}]")) > 0.3 * F.col("word_chars"),
+#: Each rule is a condition that is true for documents to reject. ``n_words`` is above zero where they run.
+RULES: dict[str, str] = {
+    "symbols": "n_symbols > 0.1 * n_words",
+    "duplicate_lines": r"n_dup_lines > 0.6 * size(split(text, '\n'))",
+    "word_length": "word_chars / n_words not between 2.5 and 12",
+    "exclamations": "regexp_count(text, '!') > 0.5 * n_words",
+    "capitals": r"regexp_count(text, '[\\p{Lu}]') > 0.3 * word_chars",
 }
 
 
@@ -110,7 +110,7 @@ def _covered_words(windows: Column) -> Column:
     return covered[0]
 
 
-def rule_order(stats: DataFrame, rules: dict[str, Column] = RULES, sample_rows: int = 500) -> list[str]:
+def rule_order(stats: DataFrame, rules: dict[str, str] = RULES, sample_rows: int = 500) -> list[str]:
     """Names of ``rules``, most rejections per second first, as measured on ``sample_rows`` documents.
 
     The sample is bounded and only steers the running time; an empty table
@@ -123,13 +123,13 @@ def rule_order(stats: DataFrame, rules: dict[str, Column] = RULES, sample_rows:
     value = {}
     for name, rule in rules.items():
         started = time.perf_counter()
-        rejected = sample.agg(F.count_if(rule)).first()[0]
+        rejected = sample.agg(F.count_if(F.expr(rule))).first()[0]
         value[name] = rejected / (time.perf_counter() - started)
     sample.unpersist()
     return sorted(rules, key=lambda name: -value[name])
 
 
-def quality_verdicts(docs: DataFrame, rules: dict[str, Column] = RULES) -> DataFrame:
+def quality_verdicts(docs: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     """``docs`` with the text statistics, ``base_failed`` and ``kept``.
 
     ``base_failed`` marks texts that are too short or mostly repeated
@@ -142,5 +142,5 @@ def quality_verdicts(docs: DataFrame, rules: dict[str, Column] = RULES) -> DataF
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )
     order = rule_order(stats.filter(F.col("n_words") > 0), rules)
-    cascade = reduce(lambda chain, name: chain.when(rules[name], False), order, F.when(F.col("base_failed"), False))
+    cascade = reduce(lambda chain, name: chain.when(F.expr(rules[name]), False), order, F.when(F.col("base_failed"), False))
     return stats.withColumn("base_failed", base_failed).withColumn("kept", cascade.otherwise(True))
