@@ -133,7 +133,7 @@ def write_archives(pages: DataFrame, folder: str, range_bytes: int = RANGE_BYTES
     )
     dealt = (
         notes.withColumn("range", range_of("page_id"))
-        .repartition(int(ranges), "range")
+        .repartitionById(int(ranges), "range")
         .sortWithinPartitions("range", "page_id", "digest", F.col("payload").isNotNull(), "url")
     )
 
