@@ -154,14 +154,17 @@ def publish_run_messages(manifest: DataFrame, writes: DataFrame, run_id: str) ->
     return docs.filter(~F.col("skip")).select("object_key", "key", "value")
 
 
-def publish_backlog_messages(manifest: DataFrame, writes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Messages for every listed run, and the quarantine of runs that cannot publish.
+def backlog_documents(manifest: DataFrame, writes: DataFrame) -> DataFrame:
+    """Current document of every manifest row, classified for publishing."""
+    listed = manifest.select("run_id", "object_key")
+    return _message_rows(listed.join(_current_of(listed, writes), "object_key", "left")).drop("payload")
+
+
+def split_runs(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(messages, quarantine)`` of classified documents, each run as a whole.
 
     A run with any problem publishes nothing; others are unaffected.
-    Returns ``(messages, quarantine)``.
     """
-    listed = manifest.select("run_id", "object_key")
-    docs = _message_rows(listed.join(_current_of(listed, writes), "object_key", "left"))
     problems = docs.filter(F.col("problem").isNotNull()).groupBy("run_id").agg(
         F.min_by(F.col("problem"), F.col("object_key")).alias("reason"),
         F.min("object_key").alias("object_key"),
@@ -174,34 +177,54 @@ def publish_backlog_messages(manifest: DataFrame, writes: DataFrame) -> tuple[Da
     return messages, problems.select("run_id", "reason", "object_key")
 
 
-def republish_messages(writes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One message per key whose current object is a non-empty document with a city.
+def current_documents(writes: DataFrame) -> DataFrame:
+    """Current document of every key, classified for publishing."""
+    return _message_rows(landing_latest(writes).select("object_key", "payload", "write_seq")).drop("payload")
 
-    Returns ``(messages, quarantine)``; the quarantine lists current objects
-    that are not JSON or have no string city.
+
+def unfinished_documents(manifest: DataFrame, writes: DataFrame) -> DataFrame:
+    """Current documents that only unfinished runs landed, classified for publishing.
+
+    A run without manifest rows never finished. Keys listed by any run are left
+    out; ``run_id`` is the unfinished run that wrote the key last.
     """
-    latest = landing_latest(writes).select("object_key", "payload", "write_seq")
-    rows = _message_rows(latest)
-    messages = rows.filter(F.col("problem").isNull() & ~F.col("skip")).select("object_key", "key", "value")
-    quarantine = rows.filter(F.col("problem").isNotNull()).select(
-        "object_key", F.col("problem").alias("reason")
+    landed = (
+        writes.filter(F.col("run_id").isNotNull())
+        .join(manifest.select("run_id").distinct(), "run_id", "left_anti")
+        .join(manifest.select("object_key").distinct(), "object_key", "left_anti")
+        .groupBy("object_key")
+        .agg(F.max_by("run_id", "write_seq").alias("run_id"))
     )
+    return _message_rows(landed.join(_current_of(landed, writes), "object_key")).drop("payload")
+
+
+def split_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(messages, quarantine)`` of classified documents, each on its own.
+
+    The quarantine gives the ``object_key`` and ``reason`` of objects that are
+    not JSON or have no string city.
+    """
+    messages = docs.filter(F.col("problem").isNull() & ~F.col("skip")).drop("problem", "skip", "write_seq")
+    quarantine = docs.filter(F.col("problem").isNotNull()).select("object_key", F.col("problem").alias("reason"))
     return messages, quarantine
 
 
-def landing_to_readings(writes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Readings rebuilt from every key's current document.
+def decoded_landing(writes: DataFrame) -> DataFrame:
+    """Every key's current document decoded, with a ``reason`` where a reading cannot be made of it.
 
-    ``{}`` and JSON null are skipped; documents the readings stream would
-    reject are returned as ``(object_key, reason)`` in the quarantine.
-    Returns ``(readings, quarantine)``.
+    ``{}`` and JSON null are left out.
     """
     latest = landing_latest(writes).select("object_key", "payload")
     decoded = decode_documents(latest, F.col("payload"), ["object_key"])
-    skipped = F.col("is_empty_object") | F.col("is_json_null")
-    readings = decoded.filter(F.col("reason").isNull() & ~skipped).select("object_key", *READING_COLUMNS)
-    quarantine = decoded.filter(F.col("reason").isNotNull() & ~skipped).select("object_key", "reason")
-    return readings, quarantine
+    return decoded.filter(~(F.col("is_empty_object") | F.col("is_json_null"))).select(
+        "object_key", "reason", *READING_COLUMNS
+    )
+
+
+def split_decoded(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(readings, quarantine)`` of decoded documents."""
+    valid = F.col("reason").isNull()
+    return decoded.filter(valid).drop("reason"), decoded.filter(~valid).select("object_key", "reason")
 
 
 def landing_key_collisions(manifest: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ partial results before the shuffle, which keeps a very frequent key cheap.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,6 +76,29 @@ def condition_mix(readings: DataFrame, as_of=None) -> DataFrame:
     )
 
 
+def dashboard(readings: DataFrame, as_of=None) -> DataFrame:
+    """All four dashboard charts in one table: ``chart``, ``bucket``, ``label``, ``readings``, ``temp``, ``rain``.
+
+    Columns that a chart does not have are NULL.
+    """
+    charts = {
+        "daily_volume": (daily_volume, {"bucket": "date", "readings": "total_records"}),
+        "hourly_trend": (hourly_trend, {"bucket": "time", "temp": "temp", "rain": "rain_intensity"}),
+        "recent_temperature": (lambda rows: recent_temperature(rows, as_of), {"temp": "avg_temp"}),
+        "condition_mix": (
+            lambda rows: condition_mix(rows, as_of),
+            {"label": "condition_label", "readings": "city_count"},
+        ),
+    }
+    columns = {"bucket": "timestamp_ntz", "label": "string", "readings": "bigint", "temp": "double", "rain": "double"}
+    parts = []
+    for name, (build, source) in charts.items():
+        values = [F.col(source[c]) if c in source else F.lit(None) for c in columns]
+        cells = [v.cast(t).alias(c) for v, (c, t) in zip(values, columns.items())]
+        parts.append(build(readings).select(F.lit(name).alias("chart"), *cells))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def condition_labels(readings: DataFrame) -> DataFrame:
     """Condition label of every reading."""
     return readings.select(

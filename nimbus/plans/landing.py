@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nimbus.operators import landing
+from nimbus.schemas import MANIFEST_SCHEMA
 from nimbus.session import fresh_dir
 from nimbus.sources import tables
-from nimbus.sources.topic import write_messages
+from nimbus.sources.files import path_exists
+from nimbus.sources.topic import DEFAULT_TOPIC, write_messages
 
 
 def latest_run_id(manifest: DataFrame) -> str:
@@ -69,14 +71,12 @@ def publish_backlog(
     quarantine_path: str | None = None,
 ) -> DataFrame:
     """Publish every listed run at once; runs that cannot publish go to a quarantine."""
-    messages, quarantine = landing.publish_backlog_messages(
-        tables.run_manifest(spark, root), tables.landing_writes(spark, root)
-    )
     base = fresh_dir(spark, "publish_backlog")
+    docs = landing.backlog_documents(tables.run_manifest(spark, root), tables.landing_writes(spark, root))
+    messages, quarantine = landing.split_runs(_stored(docs, f"{base}/documents"))
     quarantine.write.mode("append").parquet(quarantine_path or f"{base}/quarantine")
-    return _publish(
-        spark, messages, ["run_id", "object_key", "key", "value"], topic_path or f"{base}/topic", kafka_options, "publish_backlog"
-    )
+    columns = ["run_id", "object_key", "key", "value"]
+    return _publish(spark, messages, columns, topic_path or f"{base}/topic", kafka_options, "publish_backlog")
 
 
 def republish_landing(
@@ -87,34 +87,68 @@ def republish_landing(
     quarantine_path: str | None = None,
 ) -> DataFrame:
     """Republish every key's current document; unusable objects go to a quarantine."""
-    messages, quarantine = landing.republish_messages(tables.landing_writes(spark, root))
     base = fresh_dir(spark, "republish_landing")
+    docs = _stored(landing.current_documents(tables.landing_writes(spark, root)), f"{base}/documents")
+    messages, quarantine = landing.split_documents(docs)
     quarantine.write.mode("append").parquet(quarantine_path or f"{base}/quarantine")
-    return _publish(
-        spark, messages, ["object_key", "key", "value"], topic_path or f"{base}/topic", kafka_options, "republish_landing"
-    )
+    _send(spark, messages, topic_path or f"{base}/topic", kafka_options)
+    return messages
 
 
-def _publish(spark, messages, columns, topic_path, kafka_options, label) -> DataFrame:
-    """Write the messages once, then return them as stored.
+def recover_unfinished_runs(
+    spark: SparkSession,
+    root: str,
+    topic_path: str | None = None,
+    kafka_options: dict | None = None,
+    recovered_path: str | None = None,
+) -> DataFrame:
+    """Publish documents of runs that never finished; unusable objects go to a quarantine.
 
-    The messages are staged with their extra columns next to the topic so
-    the result is read back rather than recomputed.
+    ``recovered_path`` keeps a manifest of what was recovered, and the
+    quarantine. With the same path a second recovery publishes nothing again;
+    one that stopped before its manifest was written publishes again.
     """
-    staged = f"{fresh_dir(spark, label)}/messages"
-    messages.select(*columns).write.parquet(staged)
-    stored = spark.read.parquet(staged)
+    recovered_path = recovered_path or fresh_dir(spark, "recovered_runs")
+    manifest = tables.run_manifest(spark, root)
+    if path_exists(spark, f"{recovered_path}/manifest"):
+        manifest = manifest.unionByName(spark.read.schema(MANIFEST_SCHEMA).parquet(f"{recovered_path}/manifest"))
+    base = fresh_dir(spark, "recover_unfinished_runs")
+    docs = _stored(
+        landing.unfinished_documents(manifest, tables.landing_writes(spark, root)), f"{base}/documents"
+    )
+    messages, quarantine = landing.split_documents(docs)
+    messages = messages.select("run_id", "object_key", "key", "value")
+    _send(spark, messages, topic_path or f"{base}/topic", kafka_options)
+    quarantine.write.mode("append").parquet(f"{recovered_path}/quarantine")
+    docs.select("run_id", "object_key").write.mode("append").parquet(f"{recovered_path}/manifest")
+    return messages
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written once and read back, so that what follows does not compute it again."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _send(spark: SparkSession, messages: DataFrame, topic_path: str, kafka_options: dict | None) -> None:
     if kafka_options:
-        write_messages(stored, topic=kafka_options.get("topic", "weather-topic"), kafka_options=kafka_options)
+        write_messages(messages, topic=kafka_options.get("topic", DEFAULT_TOPIC), kafka_options=kafka_options)
     else:
-        write_messages(stored, topic_path or f"{fresh_dir(spark, label)}/topic")
+        write_messages(messages, topic_path)
+
+
+def _publish(spark, messages, columns, topic_path, kafka_options, label) -> DataFrame:
+    """Store the messages with their extra columns, send them and return them as stored."""
+    base = fresh_dir(spark, label)
+    stored = _stored(messages.select(*columns), f"{base}/messages")
+    _send(spark, stored, topic_path or f"{base}/topic", kafka_options)
     return stored
 
 
 def landing_to_readings(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
     """Readings rebuilt from the landing zone's current documents."""
-    readings, quarantine = landing.landing_to_readings(tables.landing_writes(spark, root))
     base = fresh_dir(spark, "landing_to_readings")
+    decoded = _stored(landing.decoded_landing(tables.landing_writes(spark, root)), f"{base}/decoded")
+    readings, quarantine = landing.split_decoded(decoded)
     quarantine.write.mode("append").parquet(quarantine_path or f"{base}/quarantine")
-    readings.write.parquet(f"{base}/readings")
-    return spark.read.parquet(f"{base}/readings")
+    return readings

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nimbus.operators import approx, places, quality, reports
+from nimbus.operators import approx, history, landing, messages, nearest, places, quality, reports
 from nimbus.sources import tables
 
 
@@ -110,3 +110,16 @@ def approx_cities_per_day(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_hourly_temperature_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_hourly_temperature_quantiles(tables.readings(spark, root))
+
+
+def nearest_conditions(spark: SparkSession, root: str) -> DataFrame:
+    """Latest conditions for every stored city, from the nearest point that reports."""
+    return nearest.nearest_conditions(tables.stored_cities(spark, root), tables.readings(spark, root))
+
+
+def observation_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every observation in the readings table, the topic or the landing zone, once."""
+    landed, _ = landing.split_decoded(landing.decoded_landing(tables.landing_writes(spark, root)))
+    return history.observation_history(
+        tables.readings(spark, root), messages.flatten_observations(tables.topic_messages(spark, root)), landed
+    )

@@ -8,6 +8,7 @@ from nimbus.session import fresh_dir
 from nimbus.sources import tables
 from nimbus.sources.city_table import load_cities as load_into
 from nimbus.sources.readings_table import (
+    merge_condition_history,
     merge_current_conditions,
     read_readings_by_day,
     write_readings_by_day,
@@ -37,3 +38,9 @@ def current_conditions(spark: SparkSession, root: str, table_path: str | None =
     """Merge each place's latest reading into a current-conditions table."""
     table_path = table_path or f"{fresh_dir(spark, 'current_conditions')}/current"
     return merge_current_conditions(spark, tables.readings(spark, root), table_path)
+
+
+def current_conditions_history(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """Merge the readings into a history that keeps every version of each place's current conditions."""
+    table_path = table_path or f"{fresh_dir(spark, 'current_conditions_history')}/history"
+    return merge_condition_history(spark, tables.readings(spark, root), table_path)

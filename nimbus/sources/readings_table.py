@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nimbus.functions.timefuncs import local_date
+from nimbus.operators.history import new_condition_versions, with_replacements
 from nimbus.operators.places import latest_per_place
 from nimbus.schemas import PLACE, STORED_READINGS_SCHEMA, struct
+from nimbus.sources.files import path_exists
 from nimbus.sources.versioned import latest_version, read_latest, write_version
 
 BY_DAY_SCHEMA = T.StructType(list(STORED_READINGS_SCHEMA.fields) + [T.StructField("event_date", T.DateType())])
@@ -70,3 +72,22 @@ def merge_current_conditions(spark: SparkSession, readings: DataFrame, table_pat
 
 def read_current_conditions(spark: SparkSession, table_path: str) -> DataFrame:
     return read_latest(spark, table_path, CURRENT_SCHEMA).drop("instant")
+
+
+HISTORY_SCHEMA = struct(
+    "city string, latitude double, longitude double, version bigint, id bigint, event_time timestamp_ntz, "
+    "temperature_2m double, weathercode int, condition_label string, instant timestamp_ntz"
+)
+
+
+def merge_condition_history(spark: SparkSession, readings: DataFrame, table_path: str) -> DataFrame:
+    """Append the versions that new readings make to the history of current conditions.
+
+    Earlier versions stay, and readings merged before add none. Readings must
+    arrive in id order: those below the largest id in the table count as merged.
+    """
+    if not path_exists(spark, table_path):
+        spark.createDataFrame([], HISTORY_SCHEMA).write.parquet(table_path)
+    history = spark.read.schema(HISTORY_SCHEMA).parquet(table_path)
+    new_condition_versions(readings, history).write.mode("append").parquet(table_path)
+    return with_replacements(spark.read.schema(HISTORY_SCHEMA).parquet(table_path)).drop("instant")

@@ -35,8 +35,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def readings(spark: SparkSession, root: str) -> DataFrame:
     """The stored readings, with the batch folders that the readings stream appends."""
-    reader = spark.read.schema(TABLE_SCHEMAS["weather_readings"]).option("recursiveFileLookup", "true")
-    return reader.parquet(table_path(root, "weather_readings"))
+    return readings_at(spark, table_path(root, "weather_readings"))
+
+
+def readings_at(spark: SparkSession, path: str) -> DataFrame:
+    """The readings table in ``path``, batch folders included."""
+    return spark.read.schema(TABLE_SCHEMAS["weather_readings"]).option("recursiveFileLookup", "true").parquet(path)
 
 
 def topic_messages(spark: SparkSession, root: str) -> DataFrame:

@@ -89,12 +89,12 @@ def test_publish_failures(spark):
         with pytest.raises(ValueError):
             landing.publish_run_messages(manifest, writes, run)
     assert landing.publish_run_messages(manifest, writes, "r5").count() == 2
-    messages, quarantine = landing.publish_backlog_messages(manifest, writes)
+    messages, quarantine = landing.split_runs(landing.backlog_documents(manifest, writes))
     assert sorted(r["run_id"] for r in messages.collect()) == ["r5", "r5"]
     assert dict((r["run_id"], r["reason"]) for r in quarantine.collect()) == {
         "r2": "no_city", "r3": "not_json", "r4": "no_object"
     }
-    republished, rejected = landing.republish_messages(writes)
+    republished, rejected = landing.split_documents(landing.current_documents(writes))
     assert sorted(r["object_key"] for r in republished.collect()) == ["landing/D/t1.json"]
     assert dict((r["object_key"], r["reason"]) for r in rejected.collect()) == {
         "landing/B/t1.json": "no_city", "landing/C/t1.json": "not_json"
@@ -104,7 +104,7 @@ def test_publish_failures(spark):
 def test_landing_to_readings_skips_empty_and_quarantines(spark, data_dir):
     writes = tables.landing_writes(spark, f"{data_dir}/odd")
     latest = _latest(writes.collect())
-    readings, quarantine = landing.landing_to_readings(writes)
+    readings, quarantine = landing.split_decoded(landing.decoded_landing(writes))
     from tests import brute
 
     want_ok, want_bad = set(), set()

@@ -2,10 +2,11 @@
 
 import pytest
 
-from nimbus.operators import cities, landing, places, quality, reports
+from nimbus.operators import cities, history, landing, nearest, places, quality, reports
 from nimbus.plans import cities as city_jobs
 from nimbus.plans import landing as landing_jobs
 from nimbus.plans import reports as report_jobs
+from nimbus.plans import writes as write_jobs
 from tests.conftest import duck
 from tests.helpers import assert_same_rows, rows_of_duck, rows_of_spark
 
@@ -40,6 +41,8 @@ CASES = [
     (landing_jobs.landing_latest, landing.LANDING_LATEST_SQL),
     (landing_jobs.landing_key_collisions, landing.LANDING_KEY_COLLISIONS_SQL),
     (landing_jobs.run_health, landing.RUN_HEALTH_SQL),
+    (write_jobs.current_conditions_history, history.CONDITION_HISTORY_SQL),
+    (report_jobs.nearest_conditions, nearest.NEAREST_CONDITIONS_SQL),
 ]
 
 
