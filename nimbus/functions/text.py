@@ -22,18 +22,13 @@ def trimmed(cell: Column) -> Column:
     return F.regexp_replace(cell, _EDGE_SPACE, "")
 
 
-def parse_decimal(cell: Column) -> Column:
-    """Trimmed text read as a decimal number (exponents allowed); NULL if unreadable."""
-    return trimmed(cell).try_cast("decimal(38,18)")
-
-
 def parse_coordinate(cell: Column) -> Column:
-    """Coordinate rounded half away from zero to six places.
+    """Coordinate rounded once, half away from zero, to six places.
 
     NULL when the text is unreadable or rounds to an absolute value of 1000 or
     more, which ``decimal(9,6)`` cannot hold.
     """
-    rounded = F.round(parse_decimal(cell), 6)
+    rounded = trimmed(cell).try_cast("decimal(38,6)")
     return F.when(F.abs(rounded) < 1000, rounded.cast("decimal(9,6)"))
 
 
@@ -43,8 +38,16 @@ def parse_whole_number(cell: Column) -> Column:
     NULL when unreadable, fractional or out of range; thousands separators
     make the text unreadable.
     """
-    value = parse_decimal(cell)
-    whole = (value == F.floor(value)) & value.between(
-        F.lit(-(2**63)).cast("decimal(38,18)"), F.lit(2**63 - 1).cast("decimal(38,18)")
+    text = trimmed(cell)
+    part = lambda i: F.regexp_extract(text, r"^[+-]?(\d*)\.?(\d*)(?:[eE]([+-]?\d+))?$", i)
+    digits = F.concat(part(1), part(2))
+    significant = F.regexp_replace(digits, "0+$", "")
+    # Decimal places left after trailing zeros and the exponent; the digits decide, so nothing is rounded.
+    places = (
+        F.length(part(2)) - (F.length(digits) - F.length(significant)) - F.coalesce(part(3).try_cast("int"), F.lit(0))
+    )
+    value = text.try_cast("decimal(38,0)")
+    whole = ((places <= 0) | significant.rlike("^0*$")) & value.between(
+        F.lit(-(2**63)).cast("decimal(38,0)"), F.lit(2**63 - 1).cast("decimal(38,0)")
     )
     return F.when(whole, value.cast("bigint"))

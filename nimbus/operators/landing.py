@@ -74,21 +74,48 @@ def key_city(object_key: Column) -> Column:
     return F.regexp_extract(object_key, r"^landing/(.*)/[^/]*$", 1)
 
 
+# A member named city with a plain value, and the comma that goes with it.
+_CITY_NAME = r'"city"[ \t\n\r]*:'
+_CITY_MEMBER = _CITY_NAME + r'[ \t\n\r]*(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|null|true|false|-?[0-9][0-9.eE+-]*+)'
+_CITY_REMOVED = rf"(?s),[ \t\n\r]*{_CITY_MEMBER}|{_CITY_MEMBER}[ \t\n\r]*,?"
+# Letters of a name may be written as escapes, such as \\u0063 for c.
+_ESCAPED_LETTER = r"\\u00[67]"
+
+
 def tag_city(writes: DataFrame) -> DataFrame:
     """Each JSON-object document with its top-level city set from its landing key.
 
-    Every other field keeps its value (nulls stay present); only key order and
-    spacing may change.
+    The text of all other fields stays as it is, so numbers keep every digit.
+    Only documents with several fields named city, or an object or list as
+    city, are written anew from their parsed values.
     """
-    fields = F.from_json(F.col("payload"), "map<string,variant>")
+    v = parse_document(writes, F.col("payload"))
     docs = writes.select(
         "write_seq",
         "object_key",
-        F.inline(F.array(F.struct(F.when(parse_document(writes, F.col("payload")).isNotNull(), fields).alias("_m"), F.col("payload").rlike(r"^[ \t\n\r]*\{").alias("_obj")))),
-    ).filter(F.col("_obj") & F.col("_m").isNotNull())
-    kept = F.map_filter(F.col("_m"), lambda k, v: k != F.lit("city"))
-    tagged = F.map_concat(kept, F.create_map(F.lit("city"), key_city(F.col("object_key")).cast("variant")))
-    return docs.select("write_seq", F.to_json(tagged).alias("document"))
+        "payload",
+        F.inline(
+            F.array(
+                F.struct(
+                    (v.isNotNull() & F.col("payload").rlike(r"^[ \t\n\r]*\{")).alias("_obj"),
+                    F.try_variant_get(v, "$.city", "variant").isNotNull().alias("_has_city"),
+                )
+            )
+        ),
+    ).filter(F.col("_obj"))
+    city = key_city(F.col("object_key"))
+    plain = (
+        (F.regexp_count("payload", F.lit(_CITY_NAME)) == 1)
+        & F.col("payload").rlike(_CITY_MEMBER)
+        & ~F.col("payload").rlike(_ESCAPED_LETTER)
+    )
+    others = F.when(F.col("_has_city"), F.regexp_replace("payload", _CITY_REMOVED, "")).otherwise(F.col("payload"))
+    fields = F.regexp_replace(others, r"^[ \t\n\r]*\{[ \t\n\r]*", "")
+    first = F.regexp_replace(F.to_json(F.struct(city.alias("city"))), r"\}$", "")
+    as_text = F.concat(first, F.when(fields.startswith("}"), "").otherwise(","), fields)
+    parsed = F.map_filter(F.from_json("payload", "map<string,variant>"), lambda k, _: k != F.lit("city"))
+    anew = F.to_json(F.map_concat(parsed, F.create_map(F.lit("city"), city.cast("variant"))))
+    return docs.select("write_seq", F.when(~F.col("_has_city") | plain, as_text).otherwise(anew).alias("document"))
 
 
 def _current_of(keys: DataFrame, writes: DataFrame) -> DataFrame:

@@ -202,23 +202,29 @@ def hourly_trend_by_city(readings: DataFrame) -> DataFrame:
 def daily_extremes(readings: DataFrame) -> DataFrame:
     """Hottest and coldest city of each wall-clock day (ties: smallest city)."""
     t, city = F.col("temperature_2m"), F.col("city")
-    hot = F.min(F.struct((-t).alias("k"), city.alias("city"), t.alias("t")))
-    cold = F.min(F.struct(t.alias("k"), city.alias("city"), t.alias("t")))
-    return (
+    # Plain numbers are combined by hashing; only one row per day and city is left to compare by name.
+    cities = (
         readings.filter(
             (F.col("temperature_unit") == CELSIUS)
             & t.isNotNull()
             & F.col("event_time").isNotNull()
             & city.isNotNull()
         )
-        .groupBy(local_date(F.col("event_time")).alias("day"))
-        .agg(hot.alias("hot"), cold.alias("cold"))
+        .groupBy(local_date(F.col("event_time")).alias("day"), "city")
+        .agg(F.min(-t).alias("minus_high"), F.min(t).alias("low"))
+    )
+    return (
+        cities.groupBy("day")
+        .agg(
+            F.min(F.struct("minus_high", "city")).alias("hot"),
+            F.min(F.struct("low", "city")).alias("cold"),
+        )
         .select(
             "day",
             F.col("hot.city").alias("hottest_city"),
-            F.col("hot.t").alias("max_temp"),
+            (-F.col("hot.minus_high")).alias("max_temp"),
             F.col("cold.city").alias("coldest_city"),
-            F.col("cold.t").alias("min_temp"),
+            F.col("cold.low").alias("min_temp"),
         )
     )
 

@@ -15,8 +15,9 @@ def read_city_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Raw city rows ``(src_file, line_no, <nine cells as text>)``.
 
     Header names are ignored: cells are bound by position. Quoted fields may
-    hold commas and doubled quotes. ``line_no`` is the 1-based data line in
-    file order, recovered from each row's byte position in its file.
+    hold commas, doubled quotes and line breaks, so one task reads a whole file;
+    split a very large list of cities over several files. ``line_no`` is the
+    1-based record in file order.
     """
     raw = (
         spark.read.schema(_CSV_SCHEMA)
@@ -24,16 +25,16 @@ def read_city_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         .option("enforceSchema", "true")
         .option("quote", '"')
         .option("escape", '"')
+        .option("multiLine", "true")
         .option("mode", "PERMISSIVE")
         .csv(paths)
         .select(
             "*",
             F.col("_metadata.file_name").alias("src_file"),
-            F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_seq"),
         )
     )
-    order = Window.partitionBy("src_file").orderBy("_block", "_seq")
+    order = Window.partitionBy("src_file").orderBy("_seq")
     return raw.select(
         "src_file",
         F.row_number().over(order).cast("bigint").alias("line_no"),

@@ -19,7 +19,7 @@ from nimbus.functions.conditions import condition_label
 from nimbus.functions.timefuncs import day_start, hour_start, utc_instant
 from nimbus.operators.messages import decode_messages
 from nimbus.schemas import PLACE, struct
-from nimbus.sources.versioned import read_latest, write_version
+from nimbus.sources.versioned import VersionWriter, read_latest
 
 
 def _valid(topic_stream: DataFrame) -> DataFrame:
@@ -64,9 +64,11 @@ def start_report_stream(
     (small) report, written as the next version of the table.
     """
     build, _ = REPORTS[report]
+    table = VersionWriter(table_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch.coalesce(1), table_path, int(batch_id))
+        # One row per day, hour or label: the shuffle keeps the state itself spread over all tasks.
+        table.write(batch.repartition(1), int(batch_id))
 
     return (
         build(topic_stream)
@@ -123,15 +125,15 @@ def _place_match(left: DataFrame, right: DataFrame) -> Column:
     return cond
 
 
-def upsert_by_place(spark: SparkSession, table_path: str, updates: DataFrame, version: int, schema: T.StructType) -> None:
+def upsert_by_place(table: VersionWriter, updates: DataFrame, version: int, schema: T.StructType) -> None:
     """Replace the rows of updated places and keep all others, as a new version.
 
     The base is the newest version below ``version``, so replaying a batch
     rebuilds the same version from the same inputs.
     """
-    current = read_latest(spark, table_path, schema, before=version)
+    current = read_latest(updates.sparkSession, table.path, schema, before=version)
     kept = current.join(updates, _place_match(current, updates), "left_anti")
-    write_version(kept.unionByName(updates.select(*schema.names)), table_path, version)
+    table.write(kept.unionByName(updates.select(*schema.names)), version)
 
 
 def start_current_conditions_stream(
@@ -144,8 +146,10 @@ def start_current_conditions_stream(
     replaces a later observation.
     """
 
+    table = VersionWriter(table_path)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_place(batch.sparkSession, table_path, batch, int(batch_id), CURRENT_SCHEMA)
+        upsert_by_place(table, batch, int(batch_id), CURRENT_SCHEMA)
 
     return (
         latest_per_place_stream(topic_stream)

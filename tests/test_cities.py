@@ -1,5 +1,7 @@
 """City validation, first-row-wins, insert-only loads and the CSV reader."""
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,17 +74,23 @@ def test_hand_written_cases(spark):
         ("f1.csv", 6, "Y", "1000.5", "1", "Spain", "ES", None, None, None, None),
         ("f1.csv", 7, "Z", "1", "1", "Spain", "ES", None, None, "12,345", None),
         ("f1.csv", 8, "W", "1", "1", "Spain", "ES", None, None, "8.5", None),
+        ("f1.csv", 10, "T", "0.00000049999999999999999999", "-0.0000005", "Spain", "ES", None, None, "1200e-2", "0e-30"),
+        ("f1.csv", 11, "S", "1", "1", "Spain", "ES", None, None, "8.0000000000000000001", None),
+        ("f1.csv", 12, "R", "1", "1", "Spain", "ES", None, None, "1e-19", None),
         ("f1.csv", 9, "V", " 40.4168885 ", "1", "Spain", "ESP", None, None, None, None),
     ]
     raw = spark.createDataFrame(rows, CITY_FILE_SCHEMA)
     rejects = {r["line_no"]: r["reason"] for r in cities.city_rejects(raw).collect()}
-    assert rejects == {4: "null_key", 5: "city_too_long", 6: "bad_lat", 7: "bad_population", 8: "bad_population", 9: "iso2_too_long"}
+    assert rejects == {4: "null_key", 5: "city_too_long", 6: "bad_lat", 7: "bad_population", 8: "bad_population", 9: "iso2_too_long", 11: "bad_population", 12: "bad_population"}
     first = {(r["city"], r["country"]): r for r in cities.cities_first_wins(raw).collect()}
     malaga = first[("Málaga", "Spain")]
     assert malaga["line_no"] == 1 and malaga["capital"] is None
     assert malaga["population"] == 8 and malaga["population_proper"] == 12340
     assert str(malaga["lat"]) == "36.721303"
     assert ("Málaga", "Chile") in first
+    tiny = first[("T", "Spain")]
+    assert (tiny["lat"], tiny["lng"]) == (0, Decimal("-0.000001"))
+    assert (tiny["population"], tiny["population_proper"]) == (12, 0)
 
 
 def test_load_is_insert_only_and_repeatable(spark, data_dir, scratch):
@@ -118,8 +126,10 @@ def test_csv_reader_binds_by_position(spark, scratch):
         f.write("name,latitude,longitude,nation,code,region,cap,pop,pop2\n")
         f.write('Málaga,36.72,-4.42,Spain,ES,"Andalucía, Sur","",578460,\n')
         f.write('"Quote ""Town""",1,2,Spain,ES,R,,8.0,9\n')
+        f.write('"Two\nlines",1,2,Spain,ES,R,,8,9\n')
     rows = read_city_csv(spark, f"{scratch}/cities_a.csv").orderBy("line_no").collect()
-    assert [r["line_no"] for r in rows] == [1, 2]
+    assert [r["line_no"] for r in rows] == [1, 2, 3]
+    assert rows[2]["city"] == "Two\nlines"
     assert rows[0]["city"] == "Málaga" and rows[0]["admin_name"] == "Andalucía, Sur"
     assert rows[1]["city"] == 'Quote "Town"' and rows[1]["population"] == "8.0"
     assert rows[0]["src_file"] == "cities_a.csv"

@@ -118,3 +118,26 @@ def test_landing_to_readings_skips_empty_and_quarantines(spark, data_dir):
         (want_bad if reason else want_ok).add(key)
     assert {r["object_key"] for r in readings.collect()} == want_ok
     assert {r["object_key"] for r in quarantine.collect()} == want_bad
+
+
+def test_tagging_keeps_the_text_of_other_fields(spark):
+    # Made-up payloads with cities in every position and numbers beyond double precision.
+    big = "12345678901234567890123456789012345678901234567890"
+    payloads = {
+        '{"city": "old", "n": %s}' % big: '{"city":"Á/B","n": %s}' % big,
+        '{"n": 1e400, "city": null}': '{"city":"Á/B","n": 1e400}',
+        '{"n": 1, "city": "a\\"b,}", "m": {"x": 2}}': '{"city":"Á/B","n": 1, "m": {"x": 2}}',
+        ' {"city" : 5} ': '{"city":"Á/B"} ',
+        " { } ": '{"city":"Á/B"} ',
+        '{"m": {"city": "inner"}}': '{"city":"Á/B","m": {"city": "inner"}}',
+        '{"m": {"city": "inner"}, "city": "outer"}': None,
+        '{"m": {"city": "inner"}, "\\u0063ity": "outer"}': None,
+        '{"city": {"a": 1}, "n": 2}': None,
+    }
+    rows = [("landing/Á/B/t.json", p, "r", i, None) for i, p in enumerate([*payloads, "{'city': 1}", "[1]", "{} x"])]
+    got = {r.write_seq: r.document for r in landing.tag_city(spark.createDataFrame(rows, LANDING_SCHEMA)).collect()}
+    assert sorted(got) == list(range(len(payloads)))
+    for i, (payload, document) in enumerate(payloads.items()):
+        if document is not None and "inner" not in payload:
+            assert got[i] == document
+        assert json.loads(got[i]) == {**json.loads(payload), "city": "Á/B"}

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from nimbus.operators import messages, reports
 from nimbus.schemas import READING_COLUMNS
 from nimbus.sources import tables
+from nimbus.sources.files import list_dirs
 from nimbus.sources.topic import read_topic_stream
+from nimbus.sources.versioned import VersionWriter, latest_version, write_version
 from nimbus.streaming import aggregates, readings
 from tests.helpers import assert_same_rows, rows_of_spark
 
@@ -133,3 +135,12 @@ def test_streaming_current_conditions(spark, split_topic, scratch):
         if place not in best or rank > best[place]:
             best[place] = rank
     assert got == {p: v[1:] for p, v in best.items()}
+
+
+def test_a_run_keeps_only_its_last_versions(spark, scratch):
+    write_version(spark.range(1), scratch, 0)
+    table = VersionWriter(scratch)
+    for version in range(1, 9):
+        table.write(spark.range(version), version)
+    assert len(list_dirs(spark, scratch)) == VersionWriter.KEEP + 1
+    assert latest_version(spark, scratch) == 8 and latest_version(spark, scratch, before=8) == 7
