@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nimbus.functions.observation import decode_documents, parse_document, top_level_city
+from nimbus.functions.timefuncs import local_date, parse_local_minute
 from nimbus.schemas import READING_COLUMNS
 
 _EMPTY_OBJECT = r"^[ \t\n\r]*\{[ \t\n\r]*\}[ \t\n\r]*$"
@@ -82,6 +83,17 @@ _CITY_REMOVED = rf"(?s),[ \t\n\r]*{_CITY_MEMBER}|{_CITY_MEMBER}[ \t\n\r]*,?"
 _ESCAPED_LETTER = r"\\u00[67]"
 
 
+def observed_documents(documents: DataFrame) -> DataFrame:
+    """Landed documents with the ``city`` and local time that their keys name (NULL where a key lacks them)."""
+    key = F.col("object_key")
+    city = F.when(key.rlike(r"(?s)^landing/.*/[^/]*\z"), F.regexp_extract(key, r"(?s)^landing/(.*)/[^/]*\z", 1))
+    stamp = r"(?:^|/)(\d{4}-\d\d-\d\dT\d\d)-(\d\d)(?:\.json)?\z"
+    local_time = F.concat(F.regexp_extract(key, stamp, 1), F.lit(":"), F.regexp_extract(key, stamp, 2))
+    return documents.select(
+        "object_key", "payload", city.alias("city"), parse_local_minute(local_time).alias("observed_at")
+    ).withColumn("obs_date", local_date(F.col("observed_at")))
+
+
 def tag_city(writes: DataFrame) -> DataFrame:
     """Each JSON-object document with its top-level city set from its landing key.
 

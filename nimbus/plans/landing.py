@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nimbus.operators import landing
-from nimbus.schemas import MANIFEST_SCHEMA
+from nimbus.schemas import MANIFEST_SCHEMA, struct
 from nimbus.session import fresh_dir
 from nimbus.sources import tables
 from nimbus.sources.files import path_exists
+from nimbus.sources.landing_files import read_landing_files
 from nimbus.sources.topic import DEFAULT_TOPIC, write_messages
+from nimbus.sources.versioned import latest_version, read_latest, write_version
 
 
 def latest_run_id(manifest: DataFrame) -> str:
@@ -124,6 +126,23 @@ def recover_unfinished_runs(
     return messages
 
 
+COMPACTED_SCHEMA = struct(
+    "object_key string, payload string, city string, observed_at timestamp_ntz, obs_date date"
+)
+
+
+def compact_landing_files(spark: SparkSession, tree: str, table_path: str | None = None) -> DataFrame:
+    """Compact a landing zone of one file for each object into a table partitioned by observation day.
+
+    Each run writes the whole state of the tree as the table's next version.
+    """
+    table_path = table_path or fresh_dir(spark, "compact_landing_files")
+    last = latest_version(spark, table_path)
+    documents = landing.observed_documents(read_landing_files(spark, tree)).hint("rebalance", "obs_date")
+    write_version(documents, table_path, 0 if last is None else last + 1, partition_by=["obs_date"])
+    return read_latest(spark, table_path, COMPACTED_SCHEMA)
+
+
 def _stored(df: DataFrame, path: str) -> DataFrame:
     """``df`` written once and read back, so that what follows does not compute it again."""
     df.write.parquet(path)

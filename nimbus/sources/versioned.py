@@ -30,9 +30,9 @@ def latest_version(spark: SparkSession, path: str, before: int | None = None) ->
     return None
 
 
-def write_version(df: DataFrame, path: str, version: int) -> None:
+def write_version(df: DataFrame, path: str, version: int, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as version ``version`` (overwriting a partial earlier attempt)."""
-    df.write.mode("overwrite").parquet(_folder(path, version))
+    df.write.mode("overwrite").partitionBy(*partition_by or []).parquet(_folder(path, version))
 
 
 class VersionWriter:
