@@ -16,37 +16,52 @@ from nimbus.llm.sharding import sharded
 from nimbus.llm.text import word_count
 from nimbus.session import fresh_dir
 
+#: The columns that stages work with.
+USED = ("doc_id", "text", "source")
+
+
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """``docs`` with its other columns under names that no operator adds or replaces."""
+    return docs.toDF(*[c if c in USED else f"_column_{i}" for i, c in enumerate(docs.columns)])
+
+
+def _restored(docs: DataFrame, columns: list[str], *added: str) -> DataFrame:
+    """Undo :func:`_set_aside` for ``columns``; those named like an ``added`` one give way to it."""
+    names = {c: c if c in USED else f"_column_{i}" for i, c in enumerate(columns) if c not in added}
+    return docs.select(*[F.col(name).alias(c) for c, name in names.items()], *added)
+
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that every quality rule accepts."""
-    return quality_verdicts(docs).filter("kept").select(docs.columns)
+    return _restored(quality_verdicts(_set_aside(docs)).filter("kept"), docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The document with the smallest id of each group of similar texts, once."""
-    firsts = similarity_groups(docs).filter(F.col("component_id").eqNullSafe(F.col("doc_id")))
-    return firsts.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).select(docs.columns)
+    firsts = similarity_groups(_set_aside(docs)).filter(F.col("component_id").eqNullSafe(F.col("doc_id")))
+    return _restored(firsts.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]), docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
-    found = find_benchmark_passages(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    return found.filter(F.size("hit_spans") == 0).select(docs.columns)
+    found = find_benchmark_passages(_set_aside(docs), spark.read.parquet(f"{root}/benchmark.parquet"))
+    return _restored(found.filter(F.size("hit_spans") == 0), docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents as often as the mix takes them: not at all, once or several times."""
-    rows = measured(docs, word_count(F.col("text")))
+    rows = measured(_set_aside(docs), word_count(F.col("text")))
     path = fresh_dir(spark, "mixing")
     rows.select("source", "size", "mix_key").write.parquet(path)
     sizes = spark.read.parquet(path)
     taken = mixed(rows, source_cuts(sizes, source_targets(sizes))).filter("copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    return _restored(taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))), docs.columns)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents with their size and shard."""
-    return sharded(docs, fresh_dir(spark, "sharding")).select(*docs.columns, "size", "virtual_slot", "shard")
+    records = sharded(_set_aside(docs), fresh_dir(spark, "sharding"))
+    return _restored(records, docs.columns, "size", "virtual_slot", "shard")
 
 
 STAGES = [

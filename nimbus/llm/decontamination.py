@@ -19,8 +19,9 @@ from pyspark.sql import types as T
 from nimbus.session import fresh_dir
 
 WINDOW = 10
-#: Largest text in bytes that one automaton takes; larger benchmarks are scanned in several passes.
-AUTOMATON_BYTES = 16_000_000
+#: Benchmark text in bytes for one automaton, which takes some 500 times as much memory in every
+#: task. Documents are scanned once for each such part of a larger benchmark.
+AUTOMATON_BYTES = 1_000_000
 
 #: Maps each byte to what it is compared as; bytes that end a word become blanks. Offsets do not move.
 FOLD = bytes(
@@ -123,20 +124,14 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, length: int =
     items = benchmark.select(
         F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("id"), F.col("text").cast("binary").alias("text")
     ).filter("text is not null")
-    block = F.floor(F.sum(F.octet_length("text")).over(_by_id()) / AUTOMATON_BYTES)
-    blocks = items.withColumn("block", block)
-    last = blocks.agg(F.max("block")).first()[0] or 0
-    for number in range(last + 1):
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = 1 + size // AUTOMATON_BYTES
+    dealt = items.withColumn("part", F.pmod(F.xxhash64("id", "text"), F.lit(parts)))
+    for number in range(parts):
         if number:
             path = fresh_dir(docs.sparkSession, "decontamination")
             docs.write.parquet(path)
             docs = docs.sparkSession.read.parquet(path)
-        part = blocks.filter(F.col("block") == number).select("id", "text").collect()
+        part = dealt.filter(F.col("part") == number).select("id", "text").collect()
         docs = _pass(docs, [(r[0], bytes(r[1])) for r in part], length)
     return docs
-
-
-def _by_id():
-    from pyspark.sql import Window
-
-    return Window.orderBy("id", "text").rowsBetween(Window.unboundedPreceding, 0)

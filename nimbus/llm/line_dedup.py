@@ -58,13 +58,12 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = M
     docs = docs.drop("n_removed_lines")
     found = boilerplate_lines(docs, site, min_sites)
     # Texts with boilerplate get the list of lines to drop, which is no longer than the text itself.
-    drops = (
-        _line_keys(docs, site).select("body", "line").distinct().join(found, "line").groupBy("body").agg(F.collect_list("line").alias("_drop"))
-    )
-    marked = docs.withColumn("_body", F.xxhash64("text")).join(drops, F.col("_body") == F.col("body"), "left")
+    held = _line_keys(docs, site).select(F.col("body").alias("_body"), "line").distinct()
+    drops = held.join(found, "line").groupBy("_body").agg(F.collect_list("line").alias("_drop"))
+    marked = docs.withColumn("_body", F.xxhash64("text")).join(drops, "_body", "left")
     lines = F.split("text", "\n")
     left = F.filter(lines, lambda line: ~F.array_contains(F.col("_drop"), F.xxhash64(F.trim(line))))
     removed = F.when(F.col("_drop").isNull(), 0).otherwise(F.size(lines) - F.size(left))
     return marked.withColumn("n_removed_lines", removed.cast("long")).withColumn(
         "text", F.when(F.col("_drop").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
-    ).drop("_body", "body", "_drop")
+    ).drop("_body", "_drop")

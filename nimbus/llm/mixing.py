@@ -98,19 +98,20 @@ def mixed(rows: DataFrame, cuts: DataFrame) -> DataFrame:
     the cut like the others. An empty table gives an empty mix, and repeated
     rows share what is taken at the cut evenly.
     """
-    cuts = cuts.withColumnRenamed("source", "_cut_source")
+    cuts = cuts.withColumnsRenamed({c: f"_{c}" for c in ("source", "epochs", "cut_key", "cut_words")})
     kept = [c for c in rows.columns if c not in {"source_size", "target", "taken", "copies"}]
-    joined = rows.select(*kept).join(cuts, F.col("source").eqNullSafe(F.col("_cut_source")))
+    joined = rows.select(*kept).join(cuts, F.col("source").eqNullSafe(F.col("_source")))
     extra = (
-        F.when(F.col("mix_key") < F.col("cut_key"), F.col("size"))
-        .when(F.col("mix_key") == F.col("cut_key"), F.col("cut_words"))
+        F.when(F.col("mix_key") < F.col("_cut_key"), F.col("size"))
+        .when(F.col("mix_key") == F.col("_cut_key"), F.col("_cut_words"))
         .otherwise(0)
     )
-    more = (F.col("mix_key") < F.col("cut_key")) | ((F.col("mix_key") == F.col("cut_key")) & (2 * F.col("cut_words") >= F.col("size")))
+    at_cut = (F.col("mix_key") == F.col("_cut_key")) & (2 * F.col("_cut_words") >= F.col("size"))
+    more = (F.col("mix_key") < F.col("_cut_key")) | at_cut
     return joined.select(
         *kept,
         "source_size",
         "target",
-        (F.col("epochs") * F.col("size") + extra).cast("long").alias("taken"),
-        (F.col("epochs") + F.coalesce(more, F.lit(False)).cast("int")).cast("int").alias("copies"),
+        (F.col("_epochs") * F.col("size") + extra).cast("long").alias("taken"),
+        (F.col("_epochs") + F.coalesce(more, F.lit(False)).cast("int")).cast("int").alias("copies"),
     )

@@ -90,7 +90,7 @@ def test_rules_reject_junk_and_order_does_not_matter(spark):
 
 
 def test_mix_spends_each_budget_exactly(docs, empty):
-    sized = mixing.measured(_clash(docs, "taken", "target"), word_count(F.col("text")))
+    sized = mixing.measured(_clash(docs, "taken", "target", "epochs", "cut_key"), word_count(F.col("text")))
     mix = mixing.mixed(sized, mixing.source_cuts(sized, mixing.source_targets(sized)))
     by_source = defaultdict(lambda: [0, 0, 0.0])
     for row in mix.collect():
@@ -122,7 +122,7 @@ def _similar_groups(rows):
 
 
 def test_similarity_groups_equal_all_pairs(docs, rows, empty):
-    found = ngram_join.similarity_groups(_clash(docs, "component_id", "size", "owner")).collect()
+    found = ngram_join.similarity_groups(_clash(docs, "component_id", "size", "owner", "least")).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == _similar_groups(rows)
     assert len(found) == len(rows)
     assert ngram_join.similarity_groups(empty).count() == 0
@@ -184,7 +184,7 @@ def test_boilerplate_goes_and_copied_texts_stay(spark, empty):
     copies = [(10 + i, "copied everywhere\nto every site", f"s{i}") for i in range(6)]
     odd = [(20, None, None), (21, "", "s1"), (22, "Accept all cookies", None)]
     df = spark.createDataFrame(lines + copies + odd, "doc_id long, text string, source string")
-    found = {r["doc_id"]: r for r in line_dedup.remove_boilerplate(df).collect()}
+    found = {r["doc_id"]: r for r in line_dedup.remove_boilerplate(_clash(df, "body", "line", "site", "n_removed_lines")).collect()}
     for doc_id, text, _ in lines:
         assert found[doc_id]["text"] == text.replace("Accept all cookies\n", "") and found[doc_id]["n_removed_lines"] == 1
     assert all(found[i]["text"] == text for i, text, _ in copies)
@@ -272,3 +272,17 @@ def test_pipeline_keeps_columns_and_removes_what_it_should(spark, data_dir):
     assert again.filter("doc_id <> component_id").count() == 0
     benchmark = spark.read.parquet(f"{root}/benchmark.parquet")
     assert decontamination.find_benchmark_passages(result, benchmark).filter("size(hit_spans) > 0").count() == 0
+
+
+def test_stages_carry_other_columns_through(spark, data_dir, docs, empty):
+    root = f"{data_dir}/sf0.001"
+    names = ["n_words", "kept", "least", "component_id", "hit_spans", "size", "epochs", "copies", "first", "shard", "a.b"]
+    odd = _clash(docs, *names)
+    for name, stage in corpus_pipeline.STAGES:
+        last = stage is corpus_pipeline.assign_shards
+        found = stage(spark, odd, root)
+        assert len(set(found.columns)) == len(found.columns) and set(odd.columns) <= set(found.columns), name
+        carried = [n for n in names if not (last and n in ("size", "shard"))]
+        rows = [r.asDict() for r in found.collect()]
+        assert rows and all(r[n] == "clash" for r in rows for n in carried), name
+        assert stage(spark, empty, root).count() == 0, name
