@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nimbus.llm import classifier, decontamination, line_dedup, mixing, ngram_join, quality_rules, sharding, substring_dedup, token_counts, warc
+from nimbus.llm import classifier, decontamination, line_dedup, mixing, ngram_join, quality_rules, sharding, substring_dedup, token_counts, url_filter, warc
 from nimbus.llm.text import word_count
 from nimbus.session import fresh_dir
 
@@ -101,3 +101,18 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def unrepeated_texts(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the long strings that occurred earlier."""
     return substring_dedup.remove_repeats(_table(spark, root, "documents"), texts=False).drop("kept")
+
+
+#: Sections of sites that this corpus takes or leaves, whatever their hosts' links say.
+URL_RULES = [
+    url_filter.Rule(url_filter.BLOCK, "net"),
+    url_filter.Rule(url_filter.ALLOW, "example.net", "/en/"),
+    url_filter.Rule(url_filter.BLOCK, "example.com", "/de/"),
+    url_filter.Rule(url_filter.ALLOW, "org", "/fr/"),
+]
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the address or the links of its host let a page into the corpus."""
+    pages = _table(spark, root, "pages").select("page_id", "url", "html")
+    return url_filter.filter_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")

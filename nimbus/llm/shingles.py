@@ -8,8 +8,9 @@ import numpy as np
 
 SHINGLE_WORDS = 5
 
-#: Lower-cases A-Z and turns ASCII white space into blanks.
-_FOLD = np.array([b + 32 if 65 <= b <= 90 else 32 if b in (9, 10, 11, 12, 13) else b for b in range(256)], np.uint8)
+#: Turns ASCII white space into blanks; FOLD lower-cases A-Z as well.
+EXACT = np.array([32 if b in (9, 10, 11, 12, 13) else b for b in range(256)], np.uint8)
+FOLD = np.where((EXACT >= 65) & (EXACT <= 90), EXACT + 32, EXACT).astype(np.uint8)
 _RANDOM = np.random.default_rng(20240229)
 _BYTES = _RANDOM.integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACES = _RANDOM.integers(1, 2**63, SHINGLE_WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -23,9 +24,9 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every folded word, and the byte at which the word starts."""
-    data = _FOLD[np.frombuffer(text, np.uint8)]
+def word_hashes(text: bytes, fold: np.ndarray = FOLD) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word after ``fold``, and the byte at which the word starts."""
+    data = fold[np.frombuffer(text, np.uint8)]
     inside = data != 32
     starts = np.flatnonzero(inside & ~np.concatenate(([False], inside[:-1])))
     if not len(starts):
@@ -38,7 +39,7 @@ def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return mix(np.add.reduceat(terms, starts - first)), starts
 
 
-def _blocks(texts: list[bytes], size: int) -> Iterator[list[bytes]]:
+def text_blocks(texts: list[bytes], size: int) -> Iterator[list[bytes]]:
     block, held = [], 0
     for text in texts:
         if block and held + len(text) > size:
@@ -56,7 +57,7 @@ def shingle_sets(texts: list[bytes], block_bytes: int = 1_000_000) -> Iterator[n
     A text of fewer words than a shingle has one, made of all its words; a
     text without words has none.
     """
-    for block in _blocks(texts, block_bytes):
+    for block in text_blocks(texts, block_bytes):
         words, starts = word_hashes(b"\n".join(block))
         limits = np.searchsorted(starts, np.cumsum([len(t) + 1 for t in block]))
         windows = np.zeros(max(0, len(words) - SHINGLE_WORDS + 1), np.uint64)
