@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from nimbus.session import fresh_dir
 
 #: Letters of the Latin-1 range.
-LETTERS = r"[A-Za-zÀ-ÿ]+"
+LETTERS = "[A-Za-zÀ-ÿ]"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 MIN_LETTERS = 6
 MIN_COUNT = 5
@@ -26,16 +26,21 @@ RATIO = 5
 LONG = 64
 
 
-def lowered(text: Column) -> Column:
-    """``text`` with A to Z in lower case; other letters stay."""
-    return F.translate(text, CAPITALS, CAPITALS.lower())
+def words_of(docs: DataFrame, letters: int = MIN_LETTERS) -> DataFrame:
+    """The columns of ``docs`` but ``text``, and each ``word`` of it that has at least so many ``letters``.
+
+    A word is a run of Latin-1 letters, with A to Z lower-cased.
+    """
+    word = F.col("_word")
+    runs = docs.select("*", F.explode(F.regexp_extract_all("text", F.lit(f"{LETTERS}{{{letters},}}+"), F.lit(0))).alias("_word"))
+    lowered = F.when(word.rlike("[A-Z]"), F.translate(word, CAPITALS, CAPITALS.lower())).otherwise(word)
+    return runs.select(*[c for c in docs.columns if c not in ("text", "word")], lowered.alias("word"))
 
 
-def frequent_words(docs: DataFrame) -> DataFrame:
-    """``word`` and its number of occurrences ``n`` in ``text``, without short and rare words."""
-    runs = docs.select(F.explode(F.regexp_extract_all("text", F.lit(LETTERS), F.lit(0))).alias("word"))
-    words = runs.filter(F.char_length("word") >= MIN_LETTERS).withColumn("word", lowered(F.col("word")))
-    return words.groupBy("word").agg(F.count("*").alias("n")).filter(F.col("n") >= MIN_COUNT)
+def frequent_words(words: DataFrame) -> DataFrame:
+    """Each ``word`` and its number of rows ``n``, without short and rare ones."""
+    long = words.filter(F.char_length("word") >= MIN_LETTERS)
+    return long.groupBy("word").agg(F.count("*").alias("n")).filter(F.col("n") >= MIN_COUNT)
 
 
 def _stored(df: DataFrame, label: str) -> DataFrame:
@@ -130,17 +135,16 @@ def _roots(forms: DataFrame) -> DataFrame:
             return reached
 
 
-def spelling_variants(docs: DataFrame) -> DataFrame:
-    """Frequent words of ``text``, each with the form that it is a spelling variant of.
+def spelling_variants(words: DataFrame) -> DataFrame:
+    """The frequent ones of ``words``, as :func:`words_of` gives them, each with the form that it is a spelling variant of.
 
-    Words are runs of Latin-1 letters, with A to Z lower-cased, of at least 6
-    letters and with at least 5 occurrences ``n``. ``n_near`` counts the words one edit away.
+    Words have at least 6 letters and at least 5 rows, ``n``. ``n_near`` counts the words one edit away.
     ``form`` is the most frequent of these, the first in code-point order of
     equals, if it occurs ``RATIO`` times as often as the word; ``form_n`` is its count. ``root`` is
     where a chain of forms ends, or the word itself. Missing and empty texts
-    have no words, repeated rows count, and other columns are ignored.
+    have no words, repeated rows count, and other columns are ignored. An empty table gives an empty one.
     """
-    words = _stored(frequent_words(docs), "spelling")
+    words = _stored(frequent_words(words), "spelling")
     near = neighbours(words.select("word")).join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
     best = near.groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct(-F.col("near_n"), "near")).alias("best"))
     is_form = -F.col("best.col1") >= RATIO * F.col("n")

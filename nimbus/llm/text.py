@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Words are runs of anything but ASCII white space.
@@ -18,3 +18,9 @@ def words(text: Column) -> Column:
 def word_count(text: Column) -> Column:
     """Number of words of a text as a long; 0 for a missing text."""
     return F.size(words(text)).cast("long")
+
+
+def text_buckets(docs: DataFrame, bucket_bytes: int = 64_000_000) -> int:
+    """How many tasks should share data as large as ``text``: at least as many as shuffles have."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // bucket_bytes))
