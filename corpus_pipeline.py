@@ -39,7 +39,10 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The document with the smallest id of each group of similar texts, once."""
     firsts = similarity_groups(_set_aside(docs)).filter(F.col("component_id").eqNullSafe(F.col("doc_id")))
-    return _restored(firsts.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]), docs.columns)
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text")).groupBy("doc_id", "text").count()
+    if not rows.filter("count > 1").isEmpty():
+        firsts = firsts.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"])
+    return _restored(firsts, docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
