@@ -20,6 +20,8 @@ Valid documents map to the 27 reading columns: top-level fields by name,
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,14 +71,15 @@ def utf8_text(value: Column) -> Column:
 def parse_document(df: DataFrame, text: Column) -> Column:
     """Variant of a text column of ``df`` that is exactly one complete JSON text, else NULL.
 
-    The parser stops after the first value. Only one complete value still
-    parses both as the member of a list and as the member of an object. Of a
-    repeated key the last value counts.
+    The parser stops after the first value, so the text is parsed in a list, with a random
+    mark behind it. Only after one complete value is the mark the second member. Of a repeated key
+    the last value counts; this needs a setting, which is switched on for the whole session.
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    return F.when(named.isNotNull(), F.try_variant_get(listed, "$[0]", "variant"))
+    mark = uuid.uuid4().hex
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{mark}"]')))
+    marked = lambda v: F.when(F.try_variant_get(v, "$[1]", "string") == mark, F.try_variant_get(v, "$[0]", "variant"))
+    return F.transform(F.array(listed), marked)[0]
 
 
 def _kind_ok(node: Column, kind: str) -> Column:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -33,3 +36,51 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in ``path`` (empty when it does not exist)."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()]
+
+
+def read_file(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, p = _fs_and_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def publish_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a file with its whole text, or return False if it exists already.
+
+    Of several writers exactly one succeeds: the text is written under a
+    temporary name, which then becomes the final one in one step. This needs a store
+    whose rename refuses existing targets, such as HDFS or a local disk.
+    """
+    fs, target = _fs_and_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    temporary = jvm.org.apache.hadoop.fs.Path(f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
+    out = fs.create(temporary, False)
+    out.write(text.encode())
+    out.close()
+    try:
+        if fs.getUri().getScheme() == "file":
+            os.link(temporary.toUri().getPath(), target.toUri().getPath())
+        else:
+            options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+            context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+            context.rename(temporary, target, options)
+    except Exception:
+        if not fs.exists(target):
+            raise
+        return False
+    finally:
+        if fs.exists(temporary):
+            fs.delete(temporary, False)
+    return True

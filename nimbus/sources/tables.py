@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from nimbus import schemas
+from nimbus.sources.append_log import commits, read_appended
 
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "city_file": schemas.CITY_FILE_SCHEMA,
@@ -34,13 +35,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def readings(spark: SparkSession, root: str) -> DataFrame:
-    """The stored readings, with the batch folders that the readings stream appends."""
+    """The stored readings, with what readings streams appended."""
     return readings_at(spark, table_path(root, "weather_readings"))
 
 
 def readings_at(spark: SparkSession, path: str) -> DataFrame:
-    """The readings table in ``path``, batch folders included."""
-    return spark.read.schema(TABLE_SCHEMAS["weather_readings"]).option("recursiveFileLookup", "true").parquet(path)
+    """The readings table in ``path``: its files, and the batches that streams committed to it."""
+    schema = TABLE_SCHEMAS["weather_readings"]
+    stored = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+    names = commits(spark, path)
+    return stored.unionByName(read_appended(spark, path, schema, names)) if names else stored
 
 
 def topic_messages(spark: SparkSession, root: str) -> DataFrame:

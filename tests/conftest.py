@@ -22,10 +22,11 @@ def spark():
         .config("spark.sql.session.timeZone", "Europe/Madrid")
         .config("spark.driver.memory", "4g")
     )
+    running = SparkSession.getActiveSession()
+    if running is None or not running.conf.get("spark.checkpoint.dir", None):
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="nimbus-tests-"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="nimbus-tests-"))
     yield session
     session.stop()
 

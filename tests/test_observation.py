@@ -92,11 +92,11 @@ def test_edge_cases(spark):
     assert all(decoded[8][c] is None for c in READING_COLUMNS)
 
 
-def test_decoder_parses_each_document_in_its_two_wrappings_only(spark, data_dir):
+def test_decoder_parses_each_document_once(spark, data_dir):
     topic = tables.topic_messages(spark, f"{data_dir}/sf0.01")
     plan = messages.flatten_observations(topic)._jdf.queryExecution().executedPlan().toString()
     # Once as the member of a list and once of an object, which together admit one complete JSON text only.
-    assert plan.count("parseJson") == 2
+    assert plan.count("parseJson") == 1
 
 
 def test_key_mismatch_and_late_messages(spark, data_dir):

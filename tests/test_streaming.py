@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from nimbus.operators import messages, reports
-from nimbus.schemas import READING_COLUMNS
-from nimbus.sources import tables
-from nimbus.sources.files import list_dirs
+from nimbus.plans import streams
+from nimbus.schemas import READING_COLUMNS, STORED_READINGS_SCHEMA
+from nimbus.sources import append_log, tables
+from nimbus.sources.files import list_dirs, publish_file, read_file
 from nimbus.sources.topic import read_topic_stream
 from nimbus.sources.versioned import VersionWriter, latest_version, write_version
 from nimbus.streaming import aggregates, readings
@@ -49,25 +50,25 @@ def test_stream_equals_batch_and_ids(spark, data_dir, split_topic, scratch):
     )
 
 
-def test_resume_after_failure_inside_a_batch(spark, data_dir, split_topic, scratch):
+def test_resume_after_failure_inside_a_batch(spark, data_dir, split_topic, scratch, monkeypatch):
     stored = tables.readings(spark, f"{data_dir}/sf0.01")
-    base = readings._id_base(spark, f"{scratch}/r", stored)
-    inner = readings.readings_batch_writer(f"{scratch}/r", f"{scratch}/q", base)
-
-    def crash_on_third(batch, batch_id):
-        inner(batch, batch_id)
-        if batch_id == 2:
-            raise RuntimeError("stopped inside batch 2 after its writes")
-
-    first = (
-        _stream(spark, split_topic).select("partition", "offset", "value")
-        .writeStream.foreachBatch(crash_on_third)
-        .option("checkpointLocation", f"{scratch}/c")
-        .trigger(availableNow=True)
-        .start()
-    )
-    with pytest.raises(Exception):
-        first.awaitTermination()
+    args = (f"{scratch}/r", f"{scratch}/q", f"{scratch}/c", stored, BACKLOG)
+    done = []
+
+    def crash_before_third_commit(spark, table, name, text=""):
+        if len(done) == 2:
+            raise RuntimeError("stopped between writing a batch and committing it")
+        done.append(name)
+        return append_log.commit(spark, table, name, text)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(readings, "commit", crash_before_third_commit)
+        with pytest.raises(Exception):
+            readings.start_readings_stream(spark, _stream(spark, split_topic), *args).awaitTermination()
+    assert len(list_dirs(spark, f"{scratch}/r/_log/rows")) == 3
+    assert append_log.commits(spark, f"{scratch}/r") == sorted(done)
+    seen = readings.read_stream_output(spark, f"{scratch}/r").count()
+    assert seen == tables.readings_at(spark, f"{scratch}/r").count() > 0
     second = readings.start_readings_stream(
         spark, _stream(spark, split_topic), f"{scratch}/r", f"{scratch}/q", f"{scratch}/c", stored, BACKLOG
     )
@@ -101,6 +102,34 @@ def test_later_run_adds_only_new_messages(spark, data_dir, scratch):
     assert len({r[0] for r in ids}) == len(ids)
 
 
+def test_replayed_batch_adds_nothing(spark, data_dir, scratch):
+    topic = tables.topic_messages(spark, f"{data_dir}/sf0.001")
+    append_log.create_table(spark, f"{scratch}/r", STORED_READINGS_SCHEMA)
+    for _ in range(2):
+        readings.readings_batch_writer(f"{scratch}/r", f"{scratch}/q", 0, "a")(topic, 0)
+    assert _content(tables.readings_at(spark, f"{scratch}/r")) == _content(messages.flatten_observations(topic))
+
+
+def test_streams_with_own_checkpoints_share_a_table(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    stored = tables.readings(spark, root)
+    out = streams.parallel_reading_streams(spark, root)
+    streamed = messages.flatten_observations(tables.topic_messages(spark, root)).select(*READING_COLUMNS)
+    assert _content(out) == _content(stored.select(*READING_COLUMNS).union(streamed))
+    assert out.select("id").distinct().count() == out.count()
+    assert rows_of_spark(out.join(stored, "id", "left_semi")) == rows_of_spark(stored)
+
+
+def test_only_one_writer_publishes_a_file(spark, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(8) as pool:
+        wins = list(pool.map(lambda i: publish_file(spark, f"{scratch}/claim", str(i)), range(8)))
+        numbers = list(pool.map(lambda i: append_log.claim_number(spark, scratch), range(8)))
+    assert sum(wins) == 1 and read_file(spark, f"{scratch}/claim") == str(wins.index(True))
+    assert sorted(numbers) == list(range(8))
+
+
 @pytest.mark.parametrize(
     "report,batch_report",
     [

@@ -27,7 +27,7 @@ def test_stream_reads_a_folder_in_several_batches(spark, data_dir, folder_root):
     out = streams.run_readings_stream(spark, folder_root, f"{folder_root}/out")
     expected = messages.flatten_observations(tables.topic_messages(spark, f"{data_dir}/sf0.001"))
     assert rows_of_spark(out.select(*READING_COLUMNS)) == rows_of_spark(expected.select(*READING_COLUMNS))
-    assert len([d for d in list_dirs(spark, f"{folder_root}/out/readings") if d.startswith("batch=")]) > 1
+    assert len(list_dirs(spark, f"{folder_root}/out/readings/_log/rows")) > 1
 
 
 def test_report_streams_agree_for_file_and_folder(spark, data_dir, folder_root):
