@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nimbus.llm.text import restored, set_aside
+
 #: A line on this many sites is boilerplate.
 MIN_SITES = 5
 #: Estimates within this share of the threshold are replaced by exact counts: over five standard errors.
@@ -55,15 +57,16 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = M
     Missing texts stay missing; a text of boilerplate alone becomes empty.
     Repeated rows are cleaned alike, and other columns do not change.
     """
-    docs = docs.drop("n_removed_lines")
     found = boilerplate_lines(docs, site, min_sites)
-    # Texts with boilerplate get the list of lines to drop, which is no longer than the text itself.
-    held = _line_keys(docs, site).select(F.col("body").alias("_body"), "line").distinct()
-    drops = held.join(found, "line").groupBy("_body").agg(F.collect_list("line").alias("_drop"))
-    marked = docs.withColumn("_body", F.xxhash64("text")).join(drops, "_body", "left")
     lines = F.split("text", "\n")
-    left = F.filter(lines, lambda line: ~F.array_contains(F.col("_drop"), F.xxhash64(F.trim(line))))
-    removed = F.when(F.col("_drop").isNull(), 0).otherwise(F.size(lines) - F.size(left))
-    return marked.withColumn("n_removed_lines", removed.cast("long")).withColumn(
+    texts = set_aside(docs, "text").withColumn("_body", F.xxhash64("text"))
+    # Texts with boilerplate get the places of the lines to drop, which are no more than their lines.
+    held = texts.select("_body", F.posexplode(F.transform(lines, lambda line: F.xxhash64(F.trim(line)))).alias("_place", "line"))
+    drops = held.join(found, "line").groupBy("_body").agg(F.collect_set("_place").alias("_drop"))
+    marked = texts.join(drops, "_body", "left")
+    places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_drop")
+    left = F.transform(F.array(lines), lambda all_lines: F.transform(places, lambda i: F.get(all_lines, i)))[0]
+    removed = F.when(F.col("_drop").isNull(), 0).otherwise(F.size("_drop"))
+    return marked.withColumn("_removed", removed.cast("long")).withColumn(
         "text", F.when(F.col("_drop").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
-    ).drop("_body", "_drop")
+    ).select(*restored(docs.columns, "text", without=("n_removed_lines",)), F.col("_removed").alias("n_removed_lines"))

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nimbus.llm.text import BLANKS
+from nimbus.llm.text import BLANKS, restored, set_aside
 
 #: Least number of words, and largest percentage of words in repeated three-word windows.
 MIN_WORDS = 50
@@ -47,7 +47,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    split = docs.withColumns(
+    split = set_aside(docs, "text").withColumns(
         {
             "_words": F.array_remove(F.split(text, BLANKS), ""),
             "_lines": lines,
@@ -73,8 +73,9 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     covered = F.when(repeats, _covered_words(F.col("_windows"))).otherwise(0).cast("long")
     statistics = F.struct("n_words", "word_chars", "n_symbols", "n_dup_lines", covered.alias("n_repeat_words"))
     # Filters on the statistics stop at a generator; pushed below it they would compute every step again.
-    kept = [c for c in docs.columns if c not in STATISTICS]
-    return counted.select(*kept, F.explode(F.array(statistics)).alias("_statistics")).select(*kept, "_statistics.*")
+    others = [c for c in counted.columns if c not in (*STATISTICS, "_windows")]
+    computed = counted.select(*others, F.explode(F.array(statistics)).alias("_statistics"))
+    return computed.select(*restored(docs.columns, "text", without=STATISTICS), "_statistics.*")
 
 
 def _covered_words(windows: Column) -> Column:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import tiktoken
@@ -13,6 +14,27 @@ from pyspark.sql import functions as F
 #: How the byte-level vocabulary splits text before merging bytes.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: Long runs of white space, on which the pattern would need too much stack.
+LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
+
+
+def token_counter(ranks: dict[bytes, int]) -> Callable[[str], int]:
+    """A function that counts the tokens of a text."""
+    words = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    whole = tiktoken.Encoding("whole", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+
+    def count(text: str) -> int:
+        tokens = begin = 0
+        for blanks in LONG_BLANKS.finditer(text):
+            # The pattern takes such a run as one piece, but for its last blank if more text follows.
+            end = blanks.end() - (blanks.end() < len(text))
+            tokens += len(words.encode_ordinary(text[begin : blanks.start()]))
+            tokens += len(whole.encode_ordinary(text[blanks.start() : end]))
+            begin = end
+        return tokens + len(words.encode_ordinary(text[begin:]))
+
+    return count
+
 
 def length_histogram(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Number of ``documents`` for each length ``n_tokens``; missing and empty texts have length 0.
@@ -25,9 +47,9 @@ def length_histogram(docs: DataFrame, vocabulary: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=shared.value, special_tokens={})
+        tokens = token_counter(shared.value)
         for batch in batches:
-            lengths = [len(encoding.encode_ordinary(text.as_py() or "")) for text in batch.column(0)]
+            lengths = [tokens(text.as_py() or "") for text in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(lengths, pa.int64())], ["n_tokens"])
 
     return docs.select("text").mapInArrow(count, "n_tokens long").groupBy("n_tokens").agg(F.count("*").alias("documents"))

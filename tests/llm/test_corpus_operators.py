@@ -1,11 +1,14 @@
 """Corpus operators against plain restatements of their rules, on small invented documents with odd rows."""
 
+import base64
 import hashlib
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -62,7 +65,7 @@ def _clash(df, *names):
 
 
 def test_statistics_and_verdicts(docs, empty):
-    found = quality_rules.quality_verdicts(_clash(docs, "n_words", "kept", "n_repeat_words")).collect()
+    found = quality_rules.quality_verdicts(_clash(docs, "n_words", "kept", "n_repeat_words", "_words", "_hashes")).collect()
     assert len(found) == docs.count()
     for row in found:
         text = row["text"] or ""
@@ -107,6 +110,24 @@ def test_mix_spends_each_budget_exactly(docs, empty):
     assert mixing.mixed(nothing, mixing.source_cuts(nothing, mixing.source_targets(nothing))).count() == 0
 
 
+def test_targets_share_excess_by_weight(spark):
+    sizes = {"a": 10, "b": 400, "c": 30, "d": 1000, None: 5}
+    weights = dict(zip(sizes, (1, 2, 3, 1, 2)))
+    target, open_sources, left = {}, set(sizes), float(sum(sizes.values()))
+    while True:
+        share = {s: left * weights[s] / sum(weights[o] for o in open_sources) for s in open_sources}
+        full = {s for s in open_sources if share[s] > 3 * sizes[s]}
+        if not full:
+            break
+        target |= {s: 3.0 * sizes[s] for s in full}
+        left -= sum(3 * sizes[s] for s in full)
+        open_sources -= full
+    target |= share
+    docs = spark.createDataFrame([(i, "w " * n, s) for i, (s, n) in enumerate(sizes.items())], "doc_id long, text string, source string")
+    found = {r["source"]: r["target"] for r in mixing.source_targets(mixing.measured(docs, word_count(F.col("text")))).collect()}
+    assert found == pytest.approx(target)
+
+
 def _similar_groups(rows):
     sets = {}
     for doc_id, text, *_ in rows:
@@ -179,6 +200,45 @@ def test_benchmark_passages_map_to_the_original(spark, docs, empty, monkeypatch)
     assert decontamination.find_benchmark_passages(docs, benchmark.limit(0)).filter("size(hit_spans) > 0").count() == 0
 
 
+def test_parts_of_benchmark_passages_are_found(spark):
+    rng = random.Random(8)
+    items = [(i, " ".join(rng.choice("abcdefgh") for _ in range(rng.randint(3, 40)))) for i in range(12)]
+    texts = []
+    for i in range(60):
+        words = rng.choice(items)[1].split()
+        begin = rng.randrange(len(words))
+        part = words[begin : begin + rng.randint(1, 20)]
+        texts.append((i, "z-" + ", ".join(part).upper() + " z " + rng.choice(items)[1][: rng.randint(0, 30)]))
+    windows = {}
+    for item, text in items:
+        words = text.split()
+        for at in range(max(1, len(words) - 9)):
+            windows.setdefault(tuple(words[at : at + 10]), set()).add(str(item))
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = decontamination.find_benchmark_passages(docs, spark.createDataFrame(items, "item_id long, text string"))
+    for row in found.collect():
+        words = re.findall("[a-z]+", row["text"].lower())
+        hit, held = set(), set()
+        for size in {len(w) for w in windows}:
+            for at in range(len(words) - size + 1):
+                if tuple(words[at : at + size]) in windows:
+                    hit.update(range(at, at + size))
+                    held |= windows[tuple(words[at : at + size])]
+        assert len(row["hit_spans"]) == len(hit) and row["found_items"] == sorted(held)
+
+
+def test_lines_on_any_number_of_sites(spark):
+    sites = {4: "four", 5: "five", 7: "seven", 8: "eight", 50: "fifty"}
+    rows = [(i, "\n".join([f"own {i}", *(line for n, line in sites.items() if i < n), f" own {i}"]), f"s{i}") for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs = _clash(docs, "_drop", "_body", "_place", "_removed", "near", "sites")
+    for row in line_dedup.remove_boilerplate(docs).collect():
+        i = row["doc_id"]
+        left = ["four"] if i < 4 else []
+        assert row["text"].split("\n") == [f"own {i}", *left, f" own {i}"]
+        assert row["n_removed_lines"] == sum(i < n for n in sites if n > 4) and row["_body"] == "clash"
+
+
 def test_boilerplate_goes_and_copied_texts_stay(spark, empty):
     lines = [(i, f"{_prose(i, 9)}\nAccept all cookies\n{_prose(100 + i, 9)}", f"s{i}") for i in range(6)]
     copies = [(10 + i, "copied everywhere\nto every site", f"s{i}") for i in range(6)]
@@ -192,6 +252,21 @@ def test_boilerplate_goes_and_copied_texts_stay(spark, empty):
     assert line_dedup.remove_boilerplate(empty).count() == 0
 
 
+def test_lengths_with_long_blank_runs(spark, empty, scratch):
+    # A made-up vocabulary: all bytes and pairs of blanks.
+    tokens = [bytes([b]) for b in range(256)] + [b"  ", b"    "]
+    ranks = {token: i for i, token in enumerate(tokens)}
+    spark.createDataFrame([(f"{base64.b64encode(t).decode()} {i}",) for t, i in ranks.items()], "v string").write.text(scratch)
+    plain = tiktoken.Encoding("plain", pat_str=token_counts.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    texts = ["ab" + " " * n + end for n in (1, 999, 1000, 1001, 3000) for end in ("", "c", "\n", "?")] + ["\n" * 2000, "", None]
+    expected = Counter(len(plain.encode_ordinary(t or "")) for t in texts)
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r[0]: r[1] for r in token_counts.length_histogram(docs, scratch).collect()} == expected
+    huge = spark.createDataFrame([(" " * 1_000_000 + "a",)], "text string")
+    assert token_counts.length_histogram(huge, scratch).first()[0] == 999_999 // 4 + 2 + 2
+    assert token_counts.length_histogram(empty, scratch).count() == 0
+
+
 def test_token_sums_for_every_limit(spark, empty):
     histogram = spark.createDataFrame([(0, 2), (3, 1), (5, 4)], "n_tokens long, documents long")
     statistics = token_counts.length_statistics(histogram)
@@ -211,6 +286,10 @@ def test_shards_are_even_and_places_have_no_gaps(spark, docs, empty, scratch):
         places[row["shard"]].append(row["slot"])
     assert sum(map(len, places.values())) == docs.count()
     assert all(sorted(p) == list(range(len(p))) for p in places.values())
+    even = spark.createDataFrame([(i, "é" * (i % 50)) for i in range(3000)], "doc_id long, text string")
+    load = {r["shard"]: r["sum(size)"] for r in sharding.sharded(even, f"{scratch}/even", 3).groupBy("shard").sum("size").collect()}
+    assert len(load) == 3 and max(load.values()) - min(load.values()) < 0.02 * sum(load.values())
+    assert all(r["text_crc32"] == zlib.crc32((r["text"] or "").encode()) for r in records.collect())
     assert sharding.sharded(empty, f"{scratch}/empty").count() == 0
 
 
