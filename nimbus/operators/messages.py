@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +14,7 @@ from nimbus.functions.timefuncs import instant_epoch_micros, ntz_epoch_micros, u
 from nimbus.schemas import READING_COLUMNS
 
 POSITION = ["partition", "offset"]
+JSON_KINDS = {dict: "object", list: "array", str: "string", int: "number", bool: "boolean", type(None): "null"}
 
 
 def decode_messages(topic: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -103,3 +108,57 @@ def heavy_cities(topic: DataFrame, min_share: float = 0.01) -> DataFrame:
         .filter(F.col("approx_messages") >= F.lit(min_share) * F.col("_total"))
         .select("city", "approx_messages")
     )
+
+
+class _Members(list):
+    """Members of a JSON object as pairs, so that repeated names stay."""
+
+
+def _no_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
+def document_kinds(value: bytes | None) -> set[tuple[str, str]]:
+    """Path and type of every value in a JSON document; nothing for anything else."""
+    number = lambda text: 0
+    try:
+        document = json.loads(
+            value.decode(), object_pairs_hook=_Members, parse_int=number, parse_float=number, parse_constant=_no_constant
+        )
+    except (AttributeError, ValueError):
+        return set()
+    found, waiting = set(), [("", document)]
+    while waiting:
+        path, node = waiting.pop()
+        if isinstance(node, _Members):
+            found.add((path, "object"))
+            waiting += [(f"{path}/{name.replace('~', '~0').replace('/', '~1')}", member) for name, member in node]
+        else:
+            found.add((path, JSON_KINDS[type(node)]))
+            waiting += [(path + "/[]", item) for item in node] if isinstance(node, list) else []
+    return found
+
+
+def document_fields(topic: DataFrame) -> DataFrame:
+    """Every ``path`` and ``type`` in the topic's JSON documents, how many ``messages`` have it, and since when until when.
+
+    A path names members by ``/name``, with ``~`` and ``/`` in names written
+    ``~0`` and ``~1``, and items of arrays by ``/[]``. Each task sums up its
+    messages, so few rows are shuffled.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            kinds = [sorted(document_kinds(v)) for v in batch["value"]]
+            rows = pd.DataFrame({"kind": kinds, "at": batch["at"]}).explode("kind").dropna(subset="kind")
+            found = rows.groupby("kind")["at"].agg(["size", "min", "max"])
+            text = lambda i: pd.Series([k[i].encode("utf-8", "replace").decode() for k in found.index], dtype=object)
+            yield pd.DataFrame({"path": text(0), "type": text(1), "n": found["size"].values, "first": found["min"].values, "last": found["max"].values})
+
+    timed = topic.select("value", F.unix_micros("timestamp").alias("at"))
+    counted = timed.mapInPandas(count, "path string, type string, n long, first long, last long")
+    return counted.groupBy("path", "type").agg(
+        F.sum("n").alias("messages"),
+        F.timestamp_micros(F.min("first")).alias("first_seen"),
+        F.timestamp_micros(F.max("last")).alias("last_seen"),
+    )

@@ -172,6 +172,39 @@ def latest_per_place(readings: DataFrame) -> DataFrame:
     )
 
 
+def filled_temperature_series(readings: DataFrame, max_gap_minutes: int = 180) -> DataFrame:
+    """Celsius temperature of each place every 15 minutes, with short gaps ``filled`` on a straight line.
+
+    Of several readings of a place and instant the one with the largest id
+    counts. Gaps of more than ``max_gap_minutes`` stay empty.
+    """
+    t = F.col("temperature_2m")
+    celsius = F.when(F.col("temperature_unit") == CELSIUS, t).when(F.col("temperature_unit") == "°F", (t - 32) * 5 / 9)
+    series = (
+        readings.filter(_place_known())
+        .select(*PLACE, "id", _instant().alias("instant"), celsius.alias("temperature_c"))
+        .filter(F.col("instant").isNotNull() & F.col("temperature_c").isNotNull())
+        .groupBy(*PLACE, "instant")
+        .agg(F.max_by("temperature_c", "id").alias("temperature_c"))
+    )
+    paired = with_previous(series, PLACE, ["instant"], ["instant", "temperature_c"], F.col("instant").cast("date"))
+    gap = ntz_epoch_micros(F.col("instant")) - ntz_epoch_micros(F.col("prev_instant"))
+    slots = F.when(
+        (gap > SLOT_MICROS) & (gap <= max_gap_minutes * 60_000_000), F.sequence(F.lit(1), F.floor((gap - 1) / SLOT_MICROS).cast("int"))
+    )
+    step = (F.col("temperature_c") - F.col("prev_temperature_c")) * SLOT_MICROS / gap
+    added = F.transform(
+        slots,
+        lambda i: F.struct(
+            F.timestamp_add("MINUTE", 15 * i, F.col("prev_instant")).alias("instant"),
+            (F.col("prev_temperature_c") + i * step).alias("temperature_c"),
+            F.lit(True).alias("filled"),
+        ),
+    )
+    own = F.array(F.struct("instant", "temperature_c", F.lit(False).alias("filled")))
+    return paired.select(*PLACE, F.inline(F.concat(own, F.coalesce(added, F.filter(own, lambda _: F.lit(False))))))
+
+
 def stale_places(readings: DataFrame, as_of=None, max_age_minutes: int = 60) -> DataFrame:
     """Places whose latest instant is earlier than ``as_of`` minus the allowed age."""
     now = utc_now_literal() if as_of is None else as_ntz_literal(as_of)
@@ -300,3 +333,28 @@ SELECT id, avg(t) OVER w AS mean_24h, count(t) OVER w AS samples FROM r
 WINDOW w AS (PARTITION BY city, latitude, longitude ORDER BY instant
              RANGE BETWEEN INTERVAL '86399999999 microseconds' PRECEDING AND CURRENT ROW)
 """
+
+STALE_PLACES_SQL = """
+SELECT city, latitude, longitude, max(instant) AS last_instant,
+       floor(epoch(TIMESTAMP '2026-09-20 00:00:00' - max(instant)) / 60)::BIGINT AS minutes_since
+FROM (SELECT city, latitude, longitude, event_time - to_seconds(utc_offset_seconds) AS instant FROM weather_readings)
+WHERE instant IS NOT NULL AND city IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+GROUP BY ALL HAVING max(instant) < TIMESTAMP '2026-09-20 00:00:00' - INTERVAL 60 MINUTE
+"""
+
+FILLED_TEMPERATURE_SERIES_SQL = """
+WITH r AS (
+  SELECT city, latitude, longitude, event_time - to_seconds(utc_offset_seconds) AS instant,
+         max_by(CASE temperature_unit WHEN '°C' THEN temperature_2m ELSE (temperature_2m - 32) * 5 / 9 END, id) AS t
+  FROM weather_readings
+  WHERE temperature_unit IN ('°C', '°F') AND temperature_2m IS NOT NULL AND event_time IS NOT NULL
+    AND utc_offset_seconds IS NOT NULL AND city IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+  GROUP BY ALL),
+g AS (SELECT *, lead(instant) OVER w AS next, lead(t) OVER w AS next_t FROM r
+      WINDOW w AS (PARTITION BY city, latitude, longitude ORDER BY instant))
+SELECT city, latitude, longitude, instant, t AS temperature_c, false AS filled FROM r
+UNION ALL
+SELECT city, latitude, longitude, s, t + (next_t - t) * epoch(s - instant) / epoch(next - instant), true
+FROM (SELECT *, unnest(range(instant + INTERVAL 15 MINUTE, next, INTERVAL 15 MINUTE)) AS s
+      FROM g WHERE next - instant <= INTERVAL 3 HOUR)
+"""

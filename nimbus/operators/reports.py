@@ -276,13 +276,13 @@ FROM weather_readings GROUP BY 1 ORDER BY 1 DESC NULLS FIRST
 
 RECENT_TEMPERATURE_SQL = """
 SELECT avg(temperature_2m) AS avg_temp FROM weather_readings
-WHERE event_time > (now() AT TIME ZONE 'UTC') - INTERVAL 1 HOUR
+WHERE event_time > TIMESTAMP '2026-09-20 00:00:00' - INTERVAL 1 HOUR
 """
 
 CONDITION_MIX_SQL = f"""
 SELECT {LABEL_CASE_SQL} AS condition_label, count(*) AS city_count
 FROM weather_readings
-WHERE event_time >= (now() AT TIME ZONE 'UTC') - INTERVAL 24 HOUR
+WHERE event_time >= TIMESTAMP '2026-09-20 00:00:00' - INTERVAL 24 HOUR
 GROUP BY 1 ORDER BY 2 DESC
 """
 

@@ -123,3 +123,8 @@ def observation_history(spark: SparkSession, root: str) -> DataFrame:
     return history.observation_history(
         tables.readings(spark, root), messages.flatten_observations(tables.topic_messages(spark, root)), landed
     )
+
+
+def filled_temperature_series(spark: SparkSession, root: str, max_gap_minutes: int = 180) -> DataFrame:
+    """Every place's Celsius temperature in steps of 15 minutes, short gaps filled in."""
+    return places.filled_temperature_series(tables.readings(spark, root), max_gap_minutes)

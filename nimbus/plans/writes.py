@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nimbus.session import fresh_dir
 from nimbus.sources import tables
 from nimbus.sources.city_table import load_cities as load_into
+from nimbus.sources.city_table import read_cities
 from nimbus.sources.readings_table import (
     merge_condition_history,
     merge_current_conditions,
@@ -27,6 +31,17 @@ def load_cities(spark: SparkSession, root: str, table_path: str | None = None, o
     return load_into(spark, tables.city_file(spark, root), table_path, on_bad=on_bad)
 
 
+def concurrent_city_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Load two halves of the raw city rows at the same time into one cities table; return the table after both."""
+    table_path = f"{fresh_dir(spark, 'concurrent_city_loads')}/cities"
+    tables.stored_cities(spark, root).write.parquet(table_path)
+    raw = tables.city_file(spark, root)
+    halves = [raw.filter(F.col("line_no") % 2 == half) for half in (0, 1)]
+    with ThreadPoolExecutor(len(halves)) as pool:
+        list(pool.map(lambda rows: load_into(spark, rows, table_path, on_bad="divert"), halves))
+    return read_cities(spark, table_path)
+
+
 def readings_by_day(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Write the readings partitioned by local date and read them back."""
     path = path or f"{fresh_dir(spark, 'readings_by_day')}/readings"

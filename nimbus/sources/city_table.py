@@ -4,16 +4,23 @@ A load validates every incoming row before anything is written, keeps the
 first valid row per ``(city, country)`` in file order and appends only keys
 the table does not hold yet, in a single write. Stored rows are never
 updated, so loading the same file twice changes nothing the second time.
+
+Loads may run at the same time. Each claims the next version of the table in one
+step; one that comes second looks at the keys again, leaves out those that the first
+has added and tries the version after.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nimbus.operators.cities import POSITION, first_wins, typed_city_rows
 from nimbus.schemas import CITIES_SCHEMA, CITY_COLUMNS, CITY_KEY
-from nimbus.sources.files import path_exists
+from nimbus.sources.append_log import commit, commits, create_table, read_appended, rows_folder
+from nimbus.sources.files import read_file
 
 
 class InvalidCityRows(ValueError):
@@ -21,12 +28,20 @@ class InvalidCityRows(ValueError):
 
 
 def create_if_absent(spark: SparkSession, table_path: str) -> None:
-    if not path_exists(spark, table_path):
-        spark.createDataFrame([], CITIES_SCHEMA).write.parquet(table_path)
+    create_table(spark, table_path, CITIES_SCHEMA)
+
+
+def _read_version(spark: SparkSession, table_path: str, versions: list[str]) -> DataFrame:
+    stored = spark.read.schema(CITIES_SCHEMA).parquet(table_path)
+    if not versions:
+        return stored
+    loads = [read_file(spark, f"{table_path}/_log/commits/{v}") for v in versions]
+    return stored.unionByName(read_appended(spark, table_path, CITIES_SCHEMA, loads))
 
 
 def read_cities(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.schema(CITIES_SCHEMA).parquet(table_path)
+    """The rows that were in the table's folder, and those of all finished loads."""
+    return _read_version(spark, table_path, commits(spark, table_path))
 
 
 def load_cities(
@@ -55,7 +70,11 @@ def load_cities(
         rejects.write.mode("append").parquet(rejects_path or f"{table_path}_rejects")
     create_if_absent(spark, table_path)
     valid = typed.filter(F.col("reason").isNull()).select(*POSITION, *CITY_COLUMNS)
-    stored_keys = read_cities(spark, table_path).select(*CITY_KEY)
-    new_rows = first_wins(valid).join(stored_keys, CITY_KEY, "left_anti").select(*CITY_COLUMNS)
-    new_rows.write.mode("append").parquet(table_path)
-    return read_cities(spark, table_path)
+    while True:
+        versions = commits(spark, table_path)
+        stored_keys = _read_version(spark, table_path, versions).select(*CITY_KEY)
+        new_rows = first_wins(valid).join(stored_keys, CITY_KEY, "left_anti").select(*CITY_COLUMNS)
+        load = uuid.uuid4().hex
+        new_rows.write.parquet(rows_folder(table_path, load))
+        if commit(spark, table_path, f"{len(versions):012d}", load):
+            return read_cities(spark, table_path)

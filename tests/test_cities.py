@@ -1,12 +1,16 @@
 """City validation, first-row-wins, insert-only loads and the CSV reader."""
 
+import io
+import os
+import random
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from nimbus.operators import cities
-from nimbus.schemas import CITY_COLUMNS, CITY_FILE_SCHEMA
+from nimbus.plans import writes
+from nimbus.schemas import CITY_COLUMNS, CITY_FILE_SCHEMA, CITY_TEXT_COLUMNS
 from nimbus.sources import tables
 from nimbus.sources.city_csv import read_city_csv
 from nimbus.sources.city_table import InvalidCityRows, load_cities, read_cities
@@ -93,6 +97,41 @@ def test_hand_written_cases(spark):
     assert (tiny["population"], tiny["population_proper"]) == (12, 0)
 
 
+def test_file_ranges_never_change_the_rows(spark, scratch):
+    """Invented cells with quotes, commas, line breaks, blanks and letters of several bytes."""
+    import csv
+
+    rng = random.Random(4)
+    rows = [["".join(rng.choice(["a", "é", " ", ",", '"', "\n", "\r", "€"]) for _ in range(rng.randint(0, 9))) for _ in range(9)] for _ in range(120)]
+    rows.insert(50, ["x" * 3000 + "\n"] + ["y"] * 8)
+    os.makedirs(scratch)
+    for name, end in (("a b+.csv", ""), ("b.csv", "\n")):
+        with open(f"{scratch}/{name}", "w", newline="") as out:
+            text = io.StringIO(newline="")
+            csv.writer(text, lineterminator="\n").writerows([CITY_TEXT_COLUMNS, *rows])
+            out.write(text.getvalue().removesuffix("\n") + end)
+    expected = [(name, i + 1, *(c or None for c in row)) for name in ("a b+.csv", "b.csv") for i, row in enumerate(rows)]
+    for size in (7, 64, 1000, 32_000_000):
+        assert sorted(map(tuple, read_city_csv(spark, scratch, size).collect()), key=lambda r: r[:2]) == expected
+
+
+def test_loads_at_the_same_time_leave_each_key_once(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    stored = set(map(tuple, tables.stored_cities(spark, root).select(*CITY_COLUMNS).collect()))
+    raw = tables.city_file(spark, root)
+    keys = lambda df: {(r["city"], r["country"]) for r in df.collect()}
+    out = writes.concurrent_city_loads(spark, root)
+    rows = [tuple(r) for r in out.select(*CITY_COLUMNS).collect()]
+    assert stored <= set(rows) and len(rows) == len(keys(out))
+    assert keys(out) == keys(cities.conform_cities(raw)) | keys(tables.stored_cities(spark, root))
+    halves = [cities.cities_first_wins(raw.filter(f"line_no % 2 = {h}")).select(*CITY_COLUMNS).collect() for h in (0, 1)]
+    first, second = ({(r["city"], r["country"]): tuple(r) for r in half} for half in halves)
+    new = [r for r in rows if r not in stored]
+    both = [r for r in new if (k := (r[0], r[CITY_COLUMNS.index("country")])) in first and k in second]
+    assert all(r in first.values() or r in second.values() for r in new)
+    assert all(r in first.values() for r in both) or all(r in second.values() for r in both)
+
+
 def test_load_is_insert_only_and_repeatable(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.01"
     table = f"{scratch}/cities"
@@ -118,8 +157,6 @@ def test_load_creates_missing_table(spark, scratch):
 
 
 def test_csv_reader_binds_by_position(spark, scratch):
-    import os
-
     folder = scratch.replace("file:", "")
     os.makedirs(folder, exist_ok=True)
     with open(f"{folder}/cities_a.csv", "w", encoding="utf-8") as f:

@@ -141,3 +141,25 @@ def test_heavy_cities_thresholds(spark, data_dir):
             assert abs(got[city] - n) <= 0.005 * total
         if n / total < 0.005:
             assert city not in got
+
+
+def test_document_fields_cover_odd_documents(spark):
+    """Invented documents: repeated names, slashes, deep lists, and texts that are not JSON."""
+    values = ['{"a": 1, "a": "x", "b/~": [3.0, null, [true]]}', "[]", "7", "NaN", "{", "", None, '{"a": {"": -1e5}}', '{"a": 9999999999999999999}']
+    rows = [(None if v is None else bytearray(v.encode()), 10 + i) for i, v in enumerate(values)] + [(bytearray(b"\xff"), 0)]
+    topic = spark.createDataFrame(rows, "value binary, s long").select("value", F.timestamp_seconds("s").alias("timestamp"))
+    found = messages.document_fields(topic).select("path", "type", "messages", F.unix_seconds("first_seen"), F.unix_seconds("last_seen"))
+    assert sorted(map(tuple, found.collect())) == [
+        ("", "array", 1, 11, 11),
+        ("", "number", 1, 12, 12),
+        ("", "object", 3, 10, 18),
+        ("/a", "number", 2, 10, 18),
+        ("/a", "object", 1, 17, 17),
+        ("/a", "string", 1, 10, 10),
+        ("/a/", "number", 1, 17, 17),
+        ("/b~1~0", "array", 1, 10, 10),
+        ("/b~1~0/[]", "array", 1, 10, 10),
+        ("/b~1~0/[]", "null", 1, 10, 10),
+        ("/b~1~0/[]", "number", 1, 10, 10),
+        ("/b~1~0/[]/[]", "boolean", 1, 10, 10),
+    ]

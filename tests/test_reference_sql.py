@@ -1,5 +1,7 @@
 """Each report and view equals its reference SQL run by DuckDB on the same tables."""
 
+from functools import partial
+
 import pytest
 
 from nimbus.operators import cities, history, landing, nearest, places, quality, reports
@@ -10,11 +12,12 @@ from nimbus.plans import writes as write_jobs
 from tests.conftest import duck
 from tests.helpers import assert_same_rows, rows_of_duck, rows_of_spark
 
+AS_OF = "2026-09-20 00:00:00"  # the time that the reference SQL of the charts names
 CASES = [
     (report_jobs.daily_volume, reports.DAILY_VOLUME_SQL),
     (report_jobs.hourly_trend, reports.HOURLY_TREND_SQL),
-    (report_jobs.recent_temperature, reports.RECENT_TEMPERATURE_SQL),
-    (report_jobs.condition_mix, reports.CONDITION_MIX_SQL),
+    (partial(report_jobs.recent_temperature, as_of=AS_OF), reports.RECENT_TEMPERATURE_SQL),
+    (partial(report_jobs.condition_mix, as_of=AS_OF), reports.CONDITION_MIX_SQL),
     (report_jobs.condition_labels, reports.CONDITION_LABELS_SQL),
     (report_jobs.temperature_bands, reports.TEMPERATURE_BANDS_SQL),
     (report_jobs.readings_utc, reports.READINGS_UTC_SQL),
@@ -33,6 +36,8 @@ CASES = [
     (report_jobs.rain_episodes, places.RAIN_EPISODES_SQL),
     (report_jobs.condition_transitions, places.CONDITION_TRANSITIONS_SQL),
     (report_jobs.trailing_day_temperature, places.TRAILING_DAY_TEMPERATURE_SQL),
+    (partial(report_jobs.stale_places, as_of=AS_OF), places.STALE_PLACES_SQL),
+    (report_jobs.filled_temperature_series, places.FILLED_TEMPERATURE_SERIES_SQL),
     (city_jobs.weather_requests, cities.WEATHER_REQUESTS_SQL),
     (city_jobs.ambiguous_city_names, cities.AMBIGUOUS_CITY_NAMES_SQL),
     (city_jobs.unknown_cities, cities.UNKNOWN_CITIES_SQL),
@@ -47,7 +52,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("job,sql", CASES, ids=[getattr(c[0], "func", c[0]).__name__ for c in CASES])
 def test_matches_reference_sql(spark, data_dir, scale, job, sql):
     root = f"{data_dir}/{scale}"
     got = rows_of_spark(job(spark, root))
