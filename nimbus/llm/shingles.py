@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 SHINGLE_WORDS = 5
 
@@ -51,6 +54,15 @@ def text_blocks(texts: list[bytes], size: int) -> Iterator[list[bytes]]:
         yield block
 
 
+def text_slices(batches: Iterator[pa.RecordBatch], size: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in slices with about ``size`` bytes of ``text``, which bounds the memory that arrays of their words take."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(np.diff(np.cumsum(lengths, dtype=np.int64) // size)) + 1
+        for begin, end in pairwise([0, *cuts.tolist(), batch.num_rows]):
+            yield batch.slice(begin, end - begin)
+
+
 def shingle_sets(texts: list[bytes], block_bytes: int = 1_000_000) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text.
 
