@@ -55,7 +55,7 @@ def load_cities(
 
     ``on_bad="fail"`` raises :class:`InvalidCityRows` if any row is invalid
     and writes nothing; ``on_bad="divert"`` appends invalid rows with their
-    reason to ``rejects_path`` (default ``<table_path>_rejects``) and loads
+    reason to ``rejects_path`` (default ``<table_path>_rejects``), by ``load``, and loads
     the valid ones.
     """
     if on_bad not in ("fail", "divert"):
@@ -67,7 +67,8 @@ def load_cities(
         if bad:
             raise InvalidCityRows(f"{bad[0]['src_file']} line {bad[0]['line_no']}: {bad[0]['reason']}")
     else:
-        rejects.write.mode("append").parquet(rejects_path or f"{table_path}_rejects")
+        # A folder of its own: Spark jobs that append to one folder at the same time delete each other's files.
+        rejects.write.parquet(f"{rejects_path or table_path + '_rejects'}/load={uuid.uuid4().hex}")
     create_if_absent(spark, table_path)
     valid = typed.filter(F.col("reason").isNull()).select(*POSITION, *CITY_COLUMNS)
     while True:

@@ -121,6 +121,8 @@ def test_loads_at_the_same_time_leave_each_key_once(spark, data_dir):
     raw = tables.city_file(spark, root)
     keys = lambda df: {(r["city"], r["country"]) for r in df.collect()}
     out = writes.concurrent_city_loads(spark, root)
+    rejected = spark.read.parquet(out.inputFiles()[0].split("/cities/")[0] + "/cities_rejects")
+    assert rejected.count() == cities.city_rejects(raw).count() and rejected.select("load").distinct().count() == 2
     rows = [tuple(r) for r in out.select(*CITY_COLUMNS).collect()]
     assert stored <= set(rows) and len(rows) == len(keys(out))
     assert keys(out) == keys(cities.conform_cities(raw)) | keys(tables.stored_cities(spark, root))
