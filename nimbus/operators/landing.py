@@ -8,7 +8,7 @@ object and turns it into a keyed message.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nimbus.functions.observation import decode_documents, parse_document, top_level_city
@@ -199,6 +199,38 @@ def backlog_documents(manifest: DataFrame, writes: DataFrame) -> DataFrame:
     return _message_rows(listed.join(_current_of(listed, writes), "object_key", "left")).drop("payload")
 
 
+def run_ends(manifest: DataFrame, writes: DataFrame) -> DataFrame:
+    """``run_id`` and ``end``, its last write's ``write_seq``, of each listed run; NULL for a run without writes."""
+    ends = writes.filter(F.col("run_id").isNotNull()).groupBy("run_id").agg(F.max("write_seq").alias("end"))
+    return manifest.select("run_id").distinct().join(ends, "run_id", "left")
+
+
+def documents_at_ends(
+    listed: DataFrame, ends: list[int], stored: DataFrame, writes: DataFrame
+) -> DataFrame:
+    """Each listed key's object as it was when its run ended, classified for publishing.
+
+    ``listed`` has ``run_id``, ``object_key`` and ``end``; ``ends`` are all its ends in order.
+    ``stored`` holds the current objects before ``writes``, which reach up to the last end.
+    Writes are first summed up to one row for each key and end, so a key that is
+    written very often has no more rows than there are ends.
+    """
+    due = F.array_min(F.filter(F.array(*map(F.lit, ends)), lambda end: end >= F.col("write_seq")))
+    changes = (
+        stored.select("object_key", F.lit(ends[0]).alias("end"), "write_seq")
+        .unionByName(writes.select("object_key", due.alias("end"), "write_seq"))
+        .unionByName(listed.select("object_key", "end", F.lit(None).cast("bigint").alias("write_seq")))
+        .groupBy("object_key", "end")
+        .agg(F.max("write_seq").alias("write_seq"))
+    )
+    so_far = Window.partitionBy("object_key").orderBy("end").rowsBetween(Window.unboundedPreceding, 0)
+    newest = changes.withColumn("write_seq", F.max("write_seq").over(so_far))
+    objects = stored.unionByName(writes.select(*stored.columns))
+    entries = listed.groupBy("run_id", "object_key", "end").agg(F.count(F.lit(1)).alias("entries"))
+    docs = entries.join(newest, ["object_key", "end"]).join(objects, ["object_key", "write_seq"], "left")
+    return _message_rows(docs).drop("payload")
+
+
 def split_runs(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(messages, quarantine)`` of classified documents, each run as a whole.
 
@@ -211,7 +243,7 @@ def split_runs(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     messages = (
         docs.filter(~F.col("skip"))
         .join(problems.select("run_id"), "run_id", "left_anti")
-        .select("run_id", "object_key", "key", "value")
+        .drop("problem", "skip")
     )
     return messages, problems.select("run_id", "reason", "object_key")
 

@@ -11,6 +11,7 @@ from nimbus.session import fresh_dir
 from nimbus.sources import tables
 from nimbus.sources.files import path_exists
 from nimbus.sources.landing_files import read_landing_files
+from nimbus.sources.object_table import ObjectTable
 from nimbus.sources.topic import DEFAULT_TOPIC, write_messages
 from nimbus.sources.versioned import latest_version, read_latest, write_version
 
@@ -126,6 +127,56 @@ def recover_unfinished_runs(
     return messages
 
 
+REBUILT_SCHEMA = struct("run_id string, object_key string, write_seq bigint, key binary, value binary")
+
+
+def rebuild_topic(
+    spark: SparkSession,
+    root: str,
+    out_dir: str | None = None,
+    kafka_options: dict | None = None,
+    runs_per_step: int = 150,
+) -> DataFrame:
+    """Publish anew what each listed run published right after it ended, and return the messages.
+
+    The runs are replayed in order of their last write, ``runs_per_step`` at a time. A step compares
+    its writes with the table of current objects (``<out_dir>/objects``) that the steps before it
+    left, appends its messages to the topic and then brings the table up to date. A run with a
+    missing or unusable object, or without writes, publishes nothing and is listed in
+    ``<out_dir>/quarantine``. A rebuild that was stopped starts again with a new ``out_dir``.
+    """
+    out_dir = out_dir or fresh_dir(spark, "rebuild_topic")
+    manifest, writes = tables.run_manifest(spark, root), tables.landing_writes(spark, root)
+    runs = _stored(landing.run_ends(manifest, writes), f"{out_dir}/runs")
+    silent = runs.filter(F.col("end").isNull())
+    silent.select("run_id", F.lit("no_writes").alias("reason"), F.lit(None).cast("string").alias("object_key")).write.parquet(
+        f"{out_dir}/quarantine/step=0"
+    )
+    objects, done, steps = ObjectTable(spark, f"{out_dir}/objects"), None, []
+    while True:
+        waiting = runs.filter(F.col("end").isNotNull() if done is None else F.col("end") > done)
+        ends = [row.end for row in waiting.select("end").distinct().orderBy("end").limit(runs_per_step).collect()]
+        if not ends:
+            break
+        listed = manifest.join(waiting.filter(F.col("end") <= ends[-1]), "run_id")
+        new = writes.filter(F.col("write_seq") <= ends[-1])
+        new = new if done is None else new.filter(F.col("write_seq") > done)
+        step = f"step={len(steps) + 1}"
+        docs = _stored(landing.documents_at_ends(listed, ends, objects.lookup(listed), new), f"{out_dir}/documents/{step}")
+        messages, quarantine = landing.split_runs(docs)
+        quarantine.write.parquet(f"{out_dir}/quarantine/{step}")
+        each_entry = messages.withColumn("_entry", F.explode(F.sequence(F.lit(1), F.col("entries"))))
+        # Kept, so that the topic numbers the messages in the order in which it writes them.
+        ordered = each_entry.orderBy("end", "run_id", "object_key").select(*REBUILT_SCHEMA.names).persist()
+        steps.append(f"{out_dir}/messages/{step}")
+        ordered.write.parquet(steps[-1])
+        _send(spark, ordered, f"{out_dir}/topic", kafka_options)
+        ordered.unpersist()
+        objects.merge(new)
+        done = ends[-1]
+    return spark.read.schema(REBUILT_SCHEMA).parquet(*steps) if steps else spark.createDataFrame([], REBUILT_SCHEMA)
+
+
 COMPACTED_SCHEMA = struct(
     "object_key string, payload string, city string, observed_at timestamp_ntz, obs_date date"
 )
