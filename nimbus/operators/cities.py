@@ -110,14 +110,15 @@ def city_updates_ignored(raw: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def weather_requests(stored: DataFrame) -> DataFrame:
-    """One weather-service request per stored city row."""
+def weather_requests(stored: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One weather-service request per stored city row, with the columns ``keep`` of that row."""
     return stored.select(
         "city",
         F.col("lat").alias("latitude"),
         F.col("lng").alias("longitude"),
         F.lit(",".join(MEASURES)).alias("current"),
         F.lit("auto").alias("timezone"),
+        *keep or [],
     )
 
 

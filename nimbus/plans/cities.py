@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nimbus.operators import cities
+from nimbus.operators import cities, same_towns
 from nimbus.sources import tables
 
 
@@ -48,3 +48,9 @@ def regional_hourly_temperature(spark: SparkSession, root: str) -> DataFrame:
     return cities.regional_hourly_temperature(
         tables.readings(spark, root), tables.stored_cities(spark, root)
     )
+
+
+def same_town_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Stored and new city entries that mean one town under different spellings."""
+    entries = tables.stored_cities(spark, root).select(*same_towns.ENTRY)
+    return same_towns.same_town_groups(entries.unionByName(conform_cities(spark, root).select(*same_towns.ENTRY)))

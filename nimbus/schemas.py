@@ -135,6 +135,18 @@ LANDING_SCHEMA = T.StructType(
     ]
 )
 
+#: Answers of the weather service, in the order of ``response_id`` for each city.
+RESPONSES_SCHEMA = T.StructType(
+    [
+        T.StructField("response_id", T.LongType()),
+        T.StructField("city", T.StringType()),
+        T.StructField("country", T.StringType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+        T.StructField("answered_at", T.TimestampType()),
+    ]
+)
+
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.StringType()),

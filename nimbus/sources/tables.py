@@ -1,8 +1,8 @@
 """The stored tables, one Parquet dataset per table under a root folder.
 
 A root folder holds ``<name>.parquet`` for each table: ``city_file``,
-``stored_cities``, ``landing_writes``, ``run_manifest``, ``topic_messages``
-and ``weather_readings``. Each reader declares the table's schema, so nothing
+``stored_cities``, ``landing_writes``, ``run_manifest``, ``topic_messages``,
+``weather_readings`` and ``service_responses``. Each reader declares the table's schema, so nothing
 is inferred and columns a job does not use are pruned at the scan.
 """
 
@@ -21,6 +21,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "run_manifest": schemas.MANIFEST_SCHEMA,
     "topic_messages": schemas.TOPIC_SCHEMA,
     "weather_readings": schemas.STORED_READINGS_SCHEMA,
+    "service_responses": schemas.RESPONSES_SCHEMA,
 }
 
 
