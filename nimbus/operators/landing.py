@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from nimbus.functions.observation import decode_documents, parse_document, top_level_city
 from nimbus.functions.timefuncs import local_date, parse_local_minute
 from nimbus.schemas import READING_COLUMNS
+from nimbus.session import fresh_dir
 
 _EMPTY_OBJECT = r"^[ \t\n\r]*\{[ \t\n\r]*\}[ \t\n\r]*$"
 
@@ -138,19 +139,34 @@ def _current_of(keys: DataFrame, writes: DataFrame) -> DataFrame:
     )
 
 
-def run_documents(manifest: DataFrame, writes: DataFrame, run_id: str) -> DataFrame:
-    """Documents one run handed over: one row per manifest row, repeats kept.
+def _kept(documents: DataFrame) -> DataFrame:
+    """``documents`` written to the shared folder once, for the checks and the result to read."""
+    path = fresh_dir(documents.sparkSession, "run_documents")
+    documents.write.parquet(path)
+    return documents.sparkSession.read.schema(documents.schema).parquet(path)
 
-    Raises when the run lists no keys or a listed key has no write.
-    """
+
+def _listed_documents(manifest: DataFrame, writes: DataFrame, run_id: str) -> DataFrame:
     listed = manifest.filter(F.col("run_id") == F.lit(run_id)).select("object_key")
     if listed.isEmpty():
         raise ValueError(f"run {run_id!r} lists no keys")
-    docs = listed.join(_current_of(listed, writes), "object_key", "left")
+    return listed.join(_current_of(listed, writes), "object_key", "left").select("object_key", "payload", "write_seq")
+
+
+def _require_objects(docs: DataFrame, run_id: str) -> None:
     missing = docs.filter(F.col("write_seq").isNull()).select("object_key").limit(1).collect()
     if missing:
         raise ValueError(f"run {run_id!r} lists {missing[0][0]!r}, which has no write")
-    return docs.select("object_key", "payload", "write_seq")
+
+
+def run_documents(manifest: DataFrame, writes: DataFrame, run_id: str) -> DataFrame:
+    """Documents one run handed over: one row per manifest row, repeats kept.
+
+    Raises when the run lists no keys or a listed key has no write.
+    """
+    docs = _kept(_listed_documents(manifest, writes, run_id))
+    _require_objects(docs, run_id)
+    return docs
 
 
 def _message_rows(docs: DataFrame) -> DataFrame:
@@ -186,7 +202,8 @@ def publish_run_messages(manifest: DataFrame, writes: DataFrame, run_id: str) ->
     Raises when the run lists no keys, a key has no write, a current payload
     is not JSON, or a non-empty document has no string city.
     """
-    docs = _message_rows(run_documents(manifest, writes, run_id))
+    docs = _kept(_message_rows(_listed_documents(manifest, writes, run_id)).drop("payload"))
+    _require_objects(docs, run_id)
     bad = docs.filter(F.col("problem").isNotNull()).select("object_key", "problem").limit(1).collect()
     if bad:
         raise ValueError(f"run {run_id!r} cannot be published: {bad[0][1]} at {bad[0][0]!r}")
