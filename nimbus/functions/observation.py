@@ -127,14 +127,60 @@ def decode_documents(df: DataFrame, text: Column, keep: list[str]) -> DataFrame:
             F.array(
                 F.struct(
                     F.col("_v").isNull().alias("_not_json"),
-                    *[
-                        F.try_variant_get("_v", path, "variant").alias(_node_name(i))
-                        for i, (_, path, _) in enumerate(FIELD_MAP)
-                    ],
+                    *mapped_fields(F.col("_v")),
                 )
             )
         ),
     )
+    text = F.col("_text")
+    not_json = F.col("_not_json")
+    return _checked_readings(
+        nodes,
+        keep,
+        not_json,
+        is_object=text.rlike(_JSON_OBJECT_START),
+        is_empty_object=~not_json & text.rlike(_EMPTY_OBJECT),
+        is_json_null=~not_json & text.rlike(_JSON_NULL),
+    )
+
+
+def document_kind(text: Column, document: Column) -> Column:
+    """What a JSON text holds: ``not_json``, ``null``, ``empty`` (an object without fields), ``object`` or ``other``.
+
+    ``document`` is the text parsed by :func:`parse_document`.
+    """
+    return (
+        F.when(document.isNull(), "not_json")
+        .when(text.rlike(_JSON_NULL), "null")
+        .when(text.rlike(_EMPTY_OBJECT), "empty")
+        .when(text.rlike(_JSON_OBJECT_START), "object")
+        .otherwise("other")
+    )
+
+
+def mapped_fields(document: Column) -> list[Column]:
+    """The fields that readings are made of, as one column each.
+
+    Select them straight from a table of stored documents: the scan then reads no other field.
+    """
+    return [F.try_variant_get(document, path, "variant").alias(_node_name(i)) for i, (_, path, _) in enumerate(FIELD_MAP)]
+
+
+def decode_fields(fields: DataFrame, kind: Column, keep: list[str]) -> DataFrame:
+    """As :func:`decode_documents`, from the :func:`mapped_fields` and the :func:`document_kind` of each document."""
+    return _checked_readings(
+        fields,
+        keep,
+        kind == "not_json",
+        is_object=kind.isin("object", "empty"),
+        is_empty_object=kind == "empty",
+        is_json_null=kind == "null",
+    )
+
+
+def _checked_readings(
+    nodes: DataFrame, keep: list[str], not_json: Column, is_object: Column, is_empty_object: Column, is_json_null: Column
+) -> DataFrame:
     bad_type = F.lit(False)
     values = {}
     for i, (name, _, kind) in enumerate(FIELD_MAP):
@@ -152,9 +198,8 @@ def decode_documents(df: DataFrame, text: Column, keep: list[str]) -> DataFrame:
     too_long = F.lit(False)
     for name, limit in READING_TEXT_LIMITS.items():
         too_long = too_long | F.coalesce(F.length(values[name]) > limit, F.lit(False))
-    is_object = F.col("_text").rlike(_JSON_OBJECT_START)
     reason = (
-        F.when(F.col("_not_json"), "not_json")
+        F.when(not_json, "not_json")
         .when(~is_object, "not_object")
         .when(bad_type, "bad_type")
         .when(too_long, "too_long")
@@ -165,8 +210,8 @@ def decode_documents(df: DataFrame, text: Column, keep: list[str]) -> DataFrame:
     # copy it nor derive constraints from it.
     checked = F.struct(
         reason.alias("reason"),
-        (~F.col("_not_json") & F.col("_text").rlike(_EMPTY_OBJECT)).alias("is_empty_object"),
-        (~F.col("_not_json") & F.col("_text").rlike(_JSON_NULL)).alias("is_json_null"),
+        is_empty_object.alias("is_empty_object"),
+        is_json_null.alias("is_json_null"),
         *[values[c].alias(c) for c in READING_COLUMNS],
     )
     staged = nodes.select(*keep, F.inline(F.array(checked)))

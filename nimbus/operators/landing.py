@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nimbus.functions.observation import decode_documents, parse_document, top_level_city
+from nimbus.functions.observation import decode_documents, decode_fields, mapped_fields, parse_document, top_level_city
 from nimbus.functions.timefuncs import local_date, parse_local_minute
 from nimbus.schemas import READING_COLUMNS
 from nimbus.session import fresh_dir
@@ -56,6 +56,23 @@ def landing_keys(writes: DataFrame) -> DataFrame:
             )
         ),
     )
+    return _rebuilt_keys(parsed)
+
+
+def parsed_landing_keys(documents: DataFrame) -> DataFrame:
+    """As :func:`landing_keys`, from stored parsed documents (see :mod:`nimbus.sources.document_table`)."""
+    return _rebuilt_keys(
+        documents.select(
+            "write_seq",
+            "object_key",
+            F.try_variant_get("document", "$.city", "variant").alias("_c"),
+            F.try_variant_get("document", "$.current.time", "variant").alias("_t"),
+            F.col("kind").isin("object", "empty").alias("_obj"),
+        )
+    )
+
+
+def _rebuilt_keys(parsed: DataFrame) -> DataFrame:
     usable = (
         F.col("_obj")
         & (F.schema_of_variant(F.col("_c")) == "STRING")
@@ -303,12 +320,27 @@ def decoded_landing(writes: DataFrame) -> DataFrame:
     ``{}`` and JSON null are left out.
     """
     latest = landing_latest(writes).select("object_key", "payload")
-    decoded = decode_documents(latest, F.col("payload"), ["object_key"])
+    return _without_empty(decode_documents(latest, F.col("payload"), ["object_key"]))
+
+
+def _without_empty(decoded: DataFrame) -> DataFrame:
     return decoded.filter(~(F.col("is_empty_object") | F.col("is_json_null"))).select(
         "object_key", "reason", *READING_COLUMNS
     )
 
 
+def decoded_parsed_landing(documents: DataFrame) -> DataFrame:
+    """As :func:`decoded_landing`, from stored parsed documents (see :mod:`nimbus.sources.document_table`).
+
+    No text is parsed again, and only the fields that readings are made of are read and shuffled.
+    """
+    fields = documents.select("object_key", "write_seq", "kind", *mapped_fields(F.col("document")))
+    of_document = [c for c in fields.columns if c not in ("object_key", "write_seq")]
+    newest = fields.groupBy("object_key").agg(F.max_by(F.struct(*of_document), "write_seq").alias("_newest"))
+    decoded = decode_fields(newest.select("object_key", "_newest.*"), F.col("kind"), ["object_key"])
+    return _without_empty(decoded)
+
+
 def split_decoded(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(readings, quarantine)`` of decoded documents."""
     valid = F.col("reason").isNull()

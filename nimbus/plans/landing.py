@@ -9,6 +9,7 @@ from nimbus.operators import landing
 from nimbus.schemas import MANIFEST_SCHEMA, struct
 from nimbus.session import fresh_dir
 from nimbus.sources import tables
+from nimbus.sources.document_table import add_documents, read_documents
 from nimbus.sources.files import path_exists
 from nimbus.sources.landing_files import read_landing_files
 from nimbus.sources.object_table import ObjectTable
@@ -222,3 +223,19 @@ def landing_to_readings(spark: SparkSession, root: str, quarantine_path: str | N
     readings, quarantine = landing.split_decoded(decoded)
     quarantine.write.mode("append").parquet(quarantine_path or f"{base}/quarantine")
     return readings
+
+
+def parsed_landing_to_readings(
+    spark: SparkSession, root: str, documents_path: str | None = None, quarantine_path: str | None = None
+) -> DataFrame:
+    """As :func:`landing_to_readings`, from a table that keeps the landed documents parsed.
+
+    With the same ``documents_path`` each run parses only what was landed since the last one.
+    """
+    base = fresh_dir(spark, "parsed_landing_to_readings")
+    documents_path = documents_path or f"{base}/documents"
+    add_documents(spark, tables.landing_writes(spark, root), documents_path)
+    decoded = _stored(landing.decoded_parsed_landing(read_documents(spark, documents_path)), f"{base}/decoded")
+    readings, quarantine = landing.split_decoded(decoded)
+    quarantine.write.mode("append").parquet(quarantine_path or f"{base}/quarantine")
+    return readings
