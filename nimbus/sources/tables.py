@@ -40,12 +40,15 @@ def readings(spark: SparkSession, root: str) -> DataFrame:
     return readings_at(spark, table_path(root, "weather_readings"))
 
 
+def stored_readings_at(spark: SparkSession, path: str) -> DataFrame:
+    """The readings table's own files in ``path``, without what streams appended."""
+    return spark.read.schema(TABLE_SCHEMAS["weather_readings"]).option("recursiveFileLookup", "true").parquet(path)
+
+
 def readings_at(spark: SparkSession, path: str) -> DataFrame:
     """The readings table in ``path``: its files, and the batches that streams committed to it."""
-    schema = TABLE_SCHEMAS["weather_readings"]
-    stored = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
-    names = commits(spark, path)
-    return stored.unionByName(read_appended(spark, path, schema, names)) if names else stored
+    stored, names = stored_readings_at(spark, path), commits(spark, path)
+    return stored.unionByName(read_appended(spark, path, stored.schema, names)) if names else stored
 
 
 def topic_messages(spark: SparkSession, root: str) -> DataFrame:
