@@ -111,37 +111,47 @@ def _covered_words(windows: Column) -> Column:
     return covered[0]
 
 
-def rule_order(stats: DataFrame, rules: dict[str, str] = RULES, sample_rows: int = 500) -> list[str]:
-    """Names of ``rules``, most rejections per second first, as measured on ``sample_rows`` documents.
+def rule_order(stats: DataFrame, rules: dict[str, str] = RULES, repeats: int = 40) -> list[str]:
+    """Names of ``rules``, most rejections per second of work first, as measured on a sample with its statistics.
 
-    The sample is bounded and only steers the running time; an empty table
-    keeps the given order.
+    Each rule is tried ``repeats`` times on every document, and the time that the same job takes without
+    a rule is left out, so that a cheap rule doesn't look as dear as the job that tries it. Measured times vary, which
+    may change the order but no verdict. An empty sample keeps the given order.
     """
-    sample = stats.limit(sample_rows).cache()
-    total = sample.count()
-    if not total:
-        return list(rules)
-    value = {}
-    for name, rule in rules.items():
+    sample = stats.cache()
+    tried = sample.withColumn("_repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+
+    def measured(condition: str) -> tuple[int, float]:
+        # The first job compiles the condition; the second is timed.
+        rejected = tried.agg(F.count_if(F.expr(condition))).first()[0]
         started = time.perf_counter()
-        rejected = sample.agg(F.count_if(F.expr(rule))).first()[0]
-        value[name] = rejected / (time.perf_counter() - started)
+        tried.agg(F.count_if(F.expr(condition))).first()
+        return rejected, time.perf_counter() - started
+
+    if sample.isEmpty():
+        order = list(rules)
+    else:
+        overhead = measured("n_words < 0")[1]
+        figures = {name: measured(rule) for name, rule in rules.items()}
+        order = sorted(rules, key=lambda name: -figures[name][0] / max(figures[name][1] - overhead, 1e-4))
     sample.unpersist()
-    return sorted(rules, key=lambda name: -value[name])
+    return order
 
 
-def quality_verdicts(docs: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
+def quality_verdicts(docs: DataFrame, rules: dict[str, str] = RULES, sample_rows: int = 500) -> DataFrame:
     """``docs`` with the text statistics, ``base_failed`` and ``kept``.
 
     ``base_failed`` marks texts that are too short or mostly repeated
     phrases (a missing or empty text is too short). ``kept`` is false for those
     and for documents that any rule of the cascade rejects. Repeated rows get
     the same verdict; clashing columns are replaced; an empty table stays empty.
+    ``sample_rows`` documents decide the order of the rules, never a verdict.
     """
     stats = text_statistics(docs)
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )
-    order = rule_order(stats.filter(F.col("n_words") > 0), rules)
+    sample = text_statistics(docs.select("text").limit(sample_rows)).filter(F.col("n_words") > 0)
+    order = rule_order(sample, rules)
     cascade = reduce(lambda chain, name: chain.when(F.expr(rules[name]), False), order, F.when(F.col("base_failed"), False))
     return stats.withColumn("base_failed", base_failed).withColumn("kept", cascade.otherwise(True))

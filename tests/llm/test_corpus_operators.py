@@ -365,3 +365,12 @@ def test_stages_carry_other_columns_through(spark, data_dir, docs, empty):
         rows = [r.asDict() for r in found.collect()]
         assert rows and all(r[n] == "clash" for r in rows for n in carried), name
         assert stage(spark, empty, root).count() == 0, name
+
+
+def test_rules_are_ordered_by_rejections_for_their_work(spark):
+    docs = spark.range(200).select(F.repeat(F.lit("some words of a text "), 200).alias("text"))
+    stats = quality_rules.text_statistics(docs)
+    searches = " + ".join(f"regexp_count(text, '[a-{last}]+ [a-{last}]+ o')" for last in "rstuvwxyz")
+    rules = {"never": "n_words < 0", "dear": f"{searches} >= 0", "cheap": "n_words > 0"}
+    assert quality_rules.rule_order(stats, rules) == ["cheap", "dear", "never"]
+    assert quality_rules.rule_order(stats.limit(0), rules) == list(rules)
