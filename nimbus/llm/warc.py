@@ -24,10 +24,14 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nimbus.session import fresh_dir
+
 #: Pages with equal payloads of at least this many bytes are stored once.
 MIN_REVISIT_BYTES = 1000
 RANGE_BYTES = 32_000_000
 FILE_BYTES = 8_000_000
+#: Very large tables get larger ranges instead of more, so that the ranges' bounds always fit the driver.
+MAX_RANGES = 20_000
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: The pages carry no fetch time.
 DATE = "1970-01-01T00:00:00Z"
@@ -109,10 +113,13 @@ def write_archives(pages: DataFrame, folder: str, range_bytes: int = RANGE_BYTES
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     sized = pages.select("page_id", "url", payload.alias("payload"))
-    keys = sized.select("page_id", F.sha1("payload").alias("digest"), F.octet_length("payload").alias("size"))
+    # Digests and sizes are stored, so that finding repeated payloads does not read the pages again.
+    keys_path = fresh_dir(pages.sparkSession, "page_digests")
+    sized.select("page_id", F.sha1("payload").alias("digest"), F.octet_length("payload").alias("size")).write.parquet(keys_path)
+    keys = pages.sparkSession.read.parquet(keys_path)
     total, rows = keys.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
-    ranges = 1 + total // range_bytes
-    bounds = _range_bounds(pages, rows, ranges)
+    ranges = min(1 + total // range_bytes, MAX_RANGES)
+    bounds = _range_bounds(keys, rows, ranges)
 
     @F.pandas_udf("int")
     def range_of(ids: pd.Series) -> pd.Series:
