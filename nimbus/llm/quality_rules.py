@@ -111,7 +111,7 @@ def _covered_words(windows: Column) -> Column:
     return covered[0]
 
 
-def rule_order(stats: DataFrame, rules: dict[str, str] = RULES, repeats: int = 40) -> list[str]:
+def rule_order(stats: DataFrame, rules: dict[str, str] = RULES, repeats: int = 8) -> list[str]:
     """Names of ``rules``, most rejections per second of work first, as measured on a sample with its statistics.
 
     Each rule is tried ``repeats`` times on every document, and the time that the same job takes without
