@@ -25,6 +25,7 @@ from nimbus.llm import (
     warc,
 )
 from nimbus.llm.text import word_count
+from nimbus.operators import components
 from nimbus.operators.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -374,3 +375,17 @@ def test_rules_are_ordered_by_rejections_for_their_work(spark):
     rules = {"never": "n_words < 0", "dear": f"{searches} >= 0", "cheap": "n_words > 0"}
     assert quality_rules.rule_order(stats, rules) == ["cheap", "dear", "never"]
     assert quality_rules.rule_order(stats.limit(0), rules) == list(rules)
+
+
+def test_groups_pass_no_table_through_the_driver(spark, monkeypatch):
+    plans, stored = [], components._stored
+
+    def noted(edges):
+        plans.append(edges._jdf.queryExecution().executedPlan().toString())
+        return stored(edges)
+
+    monkeypatch.setattr(components, "_stored", noted)
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 4), (8, 9)], "a long, b long")
+    found = {r.node: r.component for r in components.connected_components(edges).collect()}
+    assert found == {1: 1, 2: 1, 3: 1, 4: 1, 8: 8, 9: 8}
+    assert len(plans) > 1 and not [p for p in plans if "Broadcast" in p]
