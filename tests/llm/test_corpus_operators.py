@@ -7,6 +7,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -389,3 +390,13 @@ def test_groups_pass_no_table_through_the_driver(spark, monkeypatch):
     found = {r.node: r.component for r in components.connected_components(edges).collect()}
     assert found == {1: 1, 2: 1, 3: 1, 4: 1, 8: 8, 9: 8}
     assert len(plans) > 1 and not [p for p in plans if "Broadcast" in p]
+
+
+def test_common_ngrams_are_the_most_frequent(spark, monkeypatch):
+    texts = {1: [5, 7, 9], 2: [5, 7, 9], 3: [5, 7, 9], 4: [5, 7], 5: [5]}
+    rows = [(owner, np.array(grams, np.int64).tobytes()) for owner, grams in texts.items()]
+    table = spark.createDataFrame(rows, "owner long, grams binary").coalesce(1)
+    for most, expected in ((3, {5: 5, 7: 4, 9: 3}), (2, {5: 5, 7: 4}), (0, {})):
+        monkeypatch.setattr(ngram_join, "COMMON", most)
+        grams, times = ngram_join._common_grams(table)
+        assert dict(zip(grams.tolist(), times.tolist())) == expected
