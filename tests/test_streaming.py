@@ -173,3 +173,12 @@ def test_a_run_keeps_only_its_last_versions(spark, scratch):
         table.write(spark.range(version), version)
     assert len(list_dirs(spark, scratch)) == VersionWriter.KEEP + 1
     assert latest_version(spark, scratch) == 8 and latest_version(spark, scratch, before=8) == 7
+
+
+def test_small_files_share_a_batch(spark, split_topic, scratch):
+    messages = spark.read.parquet(split_topic)
+    messages.repartition(12).write.parquet(f"{scratch}/root/topic_messages.parquet")
+    batches = []
+    query = streams.topic_stream(spark, f"{scratch}/root").writeStream.foreachBatch(lambda df, _: batches.append(df.count()))
+    query.option("checkpointLocation", f"{scratch}/c").trigger(**BACKLOG).start().awaitTermination()
+    assert batches == [messages.count()]
