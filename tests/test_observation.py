@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -163,3 +164,10 @@ def test_document_fields_cover_odd_documents(spark):
         ("/b~1~0/[]", "number", 1, 10, 10),
         ("/b~1~0/[]/[]", "boolean", 1, 10, 10),
     ]
+
+
+def test_decoding_stays_small_enough_to_be_compiled(spark, data_dir, capsys):
+    """Java never compiles methods of more than 8000 bytes; they run many times slower."""
+    messages.decode_messages(tables.topic_messages(spark, f"{data_dir}/sf0.001")).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
