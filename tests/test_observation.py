@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from nimbus.functions import observation
 from nimbus.operators import messages
 from nimbus.schemas import READING_COLUMNS, TOPIC_SCHEMA
 from nimbus.sources import tables
@@ -93,6 +94,40 @@ def test_edge_cases(spark):
     assert all(decoded[8][c] is None for c in READING_COLUMNS)
 
 
+def _with(path, raw):
+    """A made-up document with ``raw`` as the JSON text of the field at ``path``."""
+    doc = _doc()
+    *parents, name = path.split(".")[1:]
+    node = doc
+    for parent in parents:
+        node = node[parent]
+    node[name] = "@"
+    return json.dumps(doc).replace('"@"', raw)
+
+
+def test_only_surely_valid_documents_are_read_straight(spark):
+    """Made-up documents that a lenient reader would take for valid, or for other values."""
+    whole = json.dumps(_doc())
+    fields = ["$.city", "$.timezone", "$.latitude", "$.utc_offset_seconds", "$.current.time", "$.current.weathercode", "$.current_units.temperature_2m"]
+    raws = ["5", "5 ", "-0.0", "5.0", "5.5", "1e999", "3000000000", "true", "null", "NaN", '"NaN"', '"5"', '"true"', '"-03"', '"a\\nfalse"', "'a'", "[]", "{}", '""', '"' + "x" * 300 + '"']
+    texts = [_with(path, raw) for path in fields for raw in raws]
+    texts += [whole + end for end in (" ", "x", ",{}", "]", "]}", ',{"a":true}]}', '],"a":[' + whole)]
+    texts += [whole[:-1] + end for end in (',"city":5}', ',"city":"B"}', ',"current":null}', ',"current":[]}', ',"x":\'a\'}', ",}")]
+    # Python's parser also takes constants that are not JSON.
+    expected = [("not_json", None) if re.search(r": (NaN|-?Infinity)", text) else brute.decode(text.encode()) for text in texts]
+    got = {r["offset"]: r for r in messages.decode_messages(_messages(spark, [t.encode() for t in texts]), ["offset"]).collect()}
+    for i, (reason, row) in enumerate(expected):
+        assert got[i]["reason"] == reason, texts[i]
+        assert [norm(got[i][c]) for c in READING_COLUMNS] == [norm(row and row[c]) for c in READING_COLUMNS], texts[i]
+
+
+def test_ordinary_documents_need_no_variant(spark, data_dir):
+    """Parsing into a variant and checking each field takes several times as long."""
+    topic = tables.topic_messages(spark, f"{data_dir}/sf0.01")
+    parsed = observation.read_plain(topic, observation.utf8_text(F.col("value")), ["offset"])
+    assert parsed.filter("_plain IS NOT NULL").count() > 0.95 * topic.count()
+
+
 def test_decoder_parses_each_document_once(spark, data_dir):
     topic = tables.topic_messages(spark, f"{data_dir}/sf0.01")
     plan = messages.flatten_observations(topic)._jdf.queryExecution().executedPlan().toString()
