@@ -2,17 +2,16 @@
 
 Each report is a stateful streaming aggregation over the valid messages
 (the rows the readings stream appends), with no watermark, so late messages
-still count. Spark's state store holds one row per group (day, hour, label
-or place) and is checkpointed with the offsets, so a restart neither loses
+still count. Spark's state store holds one row per group (day, hour or label)
+and is checkpointed with the offsets, so a restart neither loses
 nor double-counts messages. Every commit writes the report as a new version
-of a small result table.
+of a small result table. The current conditions are merged into such a table instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from nimbus.functions.conditions import condition_label
@@ -91,70 +90,47 @@ CURRENT_SCHEMA = struct(
 )
 
 
-def latest_per_place_stream(topic_stream: DataFrame) -> DataFrame:
-    """Per place, the message with the latest instant (ties: largest partition, offset)."""
-    valid = _valid(topic_stream).select(
+def observed_places(messages: DataFrame) -> DataFrame:
+    """Valid messages with an instant, as rows of the current-conditions table."""
+    return _valid(messages).select(
         *PLACE,
-        utc_instant(F.col("event_time"), F.col("utc_offset_seconds")).alias("instant"),
         "partition",
         "offset",
         "event_time",
         "temperature_2m",
         "weathercode",
+        condition_label(F.col("weathercode")).alias("condition_label"),
+        utc_instant(F.col("event_time"), F.col("utc_offset_seconds")).alias("instant"),
     ).filter(F.col("instant").isNotNull())
-    best = valid.groupBy(*PLACE).agg(
-        F.max(F.struct("instant", "partition", "offset", "event_time", "temperature_2m", "weathercode")).alias("_b")
-    )
-    return best.select(
-        *PLACE,
-        F.col("_b.partition").alias("partition"),
-        F.col("_b.offset").alias("offset"),
-        F.col("_b.event_time").alias("event_time"),
-        F.col("_b.temperature_2m").alias("temperature_2m"),
-        F.col("_b.weathercode").alias("weathercode"),
-        condition_label(F.col("_b.weathercode")).alias("condition_label"),
-        F.col("_b.instant").alias("instant"),
-    )
 
 
-def _place_match(left: DataFrame, right: DataFrame) -> Column:
-    cond = None
-    for c in PLACE:
-        part = left[c].eqNullSafe(right[c])
-        cond = part if cond is None else cond & part
-    return cond
-
-
-def upsert_by_place(table: VersionWriter, updates: DataFrame, version: int, schema: T.StructType) -> None:
-    """Replace the rows of updated places and keep all others, as a new version.
-
-    The base is the newest version below ``version``, so replaying a batch
-    rebuilds the same version from the same inputs.
-    """
-    current = read_latest(updates.sparkSession, table.path, schema, before=version)
-    kept = current.join(updates, _place_match(current, updates), "left_anti")
-    table.write(kept.unionByName(updates.select(*schema.names)), version)
+def latest_per_place(rows: DataFrame) -> DataFrame:
+    """Per place, the row with the latest instant (ties: largest partition, offset)."""
+    order = ["instant", "partition", "offset"]
+    values = order + [c for c in CURRENT_SCHEMA.names if c not in [*PLACE, *order]]
+    best = rows.groupBy(*PLACE).agg(F.max(F.struct(*values)).alias("_best"))
+    return best.select(*PLACE, "_best.*").select(*CURRENT_SCHEMA.names)
 
 
 def start_current_conditions_stream(
     topic_stream: DataFrame, table_path: str, checkpoint_path: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Upsert each batch's changed places into the current-conditions table.
+    """Upsert each batch's messages into the current-conditions table.
 
-    Update mode emits, for every place touched by the batch, its best row
-    over all history (from the state store), so a late message never
-    replaces a later observation.
+    The table has each place's best row so far, so a late message never replaces a later
+    observation and the stream needs no state besides. A batch starts from the newest version
+    below its own, so a replayed batch makes the same version again.
     """
 
     table = VersionWriter(table_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_place(table, batch, int(batch_id), CURRENT_SCHEMA)
+        current = read_latest(batch.sparkSession, table_path, CURRENT_SCHEMA, before=int(batch_id))
+        table.write(latest_per_place(current.unionByName(observed_places(batch))), int(batch_id))
 
     return (
-        latest_per_place_stream(topic_stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(write)
+        topic_stream.select("partition", "offset", "value")
+        .writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint_path)
         .trigger(**(trigger or {"processingTime": "10 seconds"}))
         .start()

@@ -166,6 +166,19 @@ def test_streaming_current_conditions(spark, split_topic, scratch):
     assert got == {p: v[1:] for p, v in best.items()}
 
 
+def test_current_conditions_are_kept_in_their_table_alone(spark, split_topic, scratch):
+    """A second copy in a state store costs every micro-batch several files for each shuffle partition."""
+    start = lambda: aggregates.start_current_conditions_stream(_stream(spark, split_topic), f"{scratch}/t", f"{scratch}/c", BACKLOG)
+    start().awaitTermination()
+    assert "state" not in list_dirs(spark, f"{scratch}/c")
+    before = rows_of_spark(aggregates.read_current_conditions(spark, f"{scratch}/t"))
+    # The same messages once more, at offsets below all others: none may replace a row.
+    late = spark.read.parquet(split_topic).withColumn("offset", F.col("offset") - 1_000_000)
+    late.coalesce(1).write.mode("append").parquet(split_topic)
+    start().awaitTermination()
+    assert rows_of_spark(aggregates.read_current_conditions(spark, f"{scratch}/t")) == before
+
+
 def test_a_run_keeps_only_its_last_versions(spark, scratch):
     write_version(spark.range(1), scratch, 0)
     table = VersionWriter(scratch)
