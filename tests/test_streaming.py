@@ -7,7 +7,7 @@ from nimbus.operators import messages, reports
 from nimbus.plans import streams
 from nimbus.schemas import READING_COLUMNS, STORED_READINGS_SCHEMA
 from nimbus.sources import append_log, tables
-from nimbus.sources.files import list_dirs, publish_file, read_file
+from nimbus.sources.files import list_dirs, list_files, publish_file, read_file
 from nimbus.sources.topic import read_topic_stream
 from nimbus.sources.versioned import VersionWriter, latest_version, write_version
 from nimbus.streaming import aggregates, readings
@@ -195,3 +195,15 @@ def test_small_files_share_a_batch(spark, split_topic, scratch):
     query = streams.topic_stream(spark, f"{scratch}/root").writeStream.foreachBatch(lambda df, _: batches.append(df.count()))
     query.option("checkpointLocation", f"{scratch}/c").trigger(**BACKLOG).start().awaitTermination()
     assert batches == [messages.count()]
+
+
+def test_a_batch_is_decoded_in_several_tasks_for_each_core(spark, split_topic, scratch):
+    """With one task more than there are cores, all other cores wait for it."""
+    cores = spark.sparkContext.defaultParallelism
+    spark.read.parquet(split_topic).repartition(3 * cores).write.parquet(f"{scratch}/root/topic_messages.parquet")
+    append_log.create_table(spark, f"{scratch}/r", STORED_READINGS_SCHEMA)
+    streams.stream_into_table(spark, f"{scratch}/root", f"{scratch}/c", table_path=f"{scratch}/r")
+    (batch,) = append_log.commits(spark, f"{scratch}/r")
+    written = [name for name in list_files(spark, append_log.rows_folder(f"{scratch}/r", batch)) if name.startswith("part-")]
+    assert len(written) >= 2 * cores
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
